@@ -26,7 +26,7 @@ def run_sql_template(spark: SparkSession, script: str, options: dict, args: dict
 
 def read_text(spark: SparkSession, path: str) -> str:
     """A whole small text file (a SQL script) as one string."""
-    rows = spark.read.option("wholetext", "true").text(path).collect()
+    rows = spark.read.text(path, wholetext=True).collect()
     if len(rows) != 1:
         raise FileNotFoundError(path)
     return rows[0][0]

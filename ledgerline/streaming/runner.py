@@ -56,17 +56,19 @@ class BatchTable:
     ``commit_stage(batch_id)`` moves its content into the batch's partition.
     """
 
-    def __init__(self, spark: SparkSession, table: str, location: str, template: DataFrame):
+    def __init__(self, spark: SparkSession, table: str, template: DataFrame):
         self.spark = spark
         self.table = table
         self.stage = table[:-1] + "__stage`" if table.endswith("`") else table + "__stage"
         self.columns = template.columns
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in template.schema.fields)
+        # Managed tables: their files live in the database's folder (the run
+        # workspace), and the stage can be truncated between batches.
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {table} ({cols}, `{BATCH_COLUMN}` bigint) USING parquet "
-            f"PARTITIONED BY (`{BATCH_COLUMN}`) LOCATION '{location}'"
+            f"PARTITIONED BY (`{BATCH_COLUMN}`)"
         )
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {self.stage} ({cols}) USING parquet LOCATION '{location}__stage'")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {self.stage} ({cols}) USING parquet")
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         view = f"_batch_rows_{abs(hash(self.table))}_{batch_id}"
