@@ -37,11 +37,17 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], val
     return picked.select(*keys, *[F.col(f"_pick.{c}").alias(c) for c in values])
 
 
+# Order that picks a key's current line: latest change, then the greatest
+# landing file; copies equal on both are told apart by their amounts (NULL lowest).
+CURRENT_LINE_ORDER = ("changed_on", "source_file", "net_sales", "gross_profit")
+
+
 def current_state(lines: DataFrame, keys: Sequence[str] = DOC_KEY) -> DataFrame:
     """Landed lines reduced to their current state: per document key the line
-    with the latest ``changed_on``, ties by the greatest ``source_file``."""
+    with the latest ``changed_on``, ties by the greatest ``source_file``, then
+    by the greatest amounts."""
     values = [c for c in lines.columns if c not in keys]
-    return latest_per_key(lines, keys, ["changed_on", "source_file"], values).select(*lines.columns)
+    return latest_per_key(lines, keys, CURRENT_LINE_ORDER, values).select(*lines.columns)
 
 
 def reporting_aggregate(state: DataFrame, grain: Sequence[str] = ("fisc_yr", "company_code", "profit_center"), measures: Sequence[str] = ("net_sales", "gross_profit")) -> DataFrame:

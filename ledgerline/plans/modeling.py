@@ -88,8 +88,8 @@ def upsert_lines(target: DataFrame, source: DataFrame) -> DataFrame:
     """Upsert landed lines by document key, each side first reduced to its
     latest line per key."""
     keys = list(m.DOC_KEY)
-    t = m.latest_per_key(target, keys, ["changed_on", "source_file"], UPSERT_VALUES)
-    s = m.latest_per_key(source, keys, ["changed_on", "source_file"], UPSERT_VALUES)
+    t = m.latest_per_key(target, keys, m.CURRENT_LINE_ORDER, UPSERT_VALUES)
+    s = m.latest_per_key(source, keys, m.CURRENT_LINE_ORDER, UPSERT_VALUES)
     return _upsert(t, s, keys)
 
 
