@@ -59,14 +59,14 @@ def apply_changes(feed: DataFrame, keys: Sequence[str], values: Sequence[str], m
     last = rows.groupBy(*keys).agg(
         F.max(
             F.struct(
-                F.col("_commit_version").alias("v"),
-                order.alias("o"),
-                F.col("_change_type").alias("t"),
+                F.col("_commit_version").alias("_last_version"),
+                order.alias("_last_rank"),
+                F.col("_change_type").alias("_last_type"),
                 *[F.col(c).alias(c) for c in values],
             )
         ).alias("_last")
     )
-    return last.filter(F.col("_last.t") != "delete").select(*keys, *[F.col(f"_last.{c}").alias(c) for c in values])
+    return last.filter(F.col("_last._last_type") != "delete").select(*keys, *[F.col(f"_last.{c}").alias(c) for c in values])
 
 
 def diff_snapshots(old: DataFrame, new: DataFrame, keys: Sequence[str], values: Sequence[str], version: int) -> DataFrame:
