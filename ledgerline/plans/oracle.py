@@ -207,7 +207,10 @@ FROM (SELECT CAST(count(*) AS BIGINT) AS n FROM copa_landing) s,
 _CURRENT_LINES = """
 current_lines AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY doc_num, item_num, fiscal_yr_period
-      ORDER BY changed_on DESC NULLS LAST, source_file DESC NULLS LAST, net_sales DESC NULLS LAST, gross_profit DESC NULLS LAST) AS rn
+      ORDER BY changed_on DESC NULLS LAST, source_file DESC NULLS LAST, net_sales DESC NULLS LAST, gross_profit DESC NULLS LAST,
+        fisc_yr DESC NULLS LAST, accntng_prd DESC NULLS LAST, company_code DESC NULLS LAST, profit_center DESC NULLS LAST,
+        gl_account DESC NULLS LAST, customer_id DESC NULLS LAST, material DESC NULLS LAST, sales_qty DESC NULLS LAST,
+        cost_of_sales DESC NULLS LAST, currency DESC NULLS LAST, posting_date DESC NULLS LAST, line_text DESC NULLS LAST) AS rn
     FROM copa_landing WHERE doc_num IS NOT NULL AND item_num IS NOT NULL AND fiscal_yr_period IS NOT NULL) WHERE rn = 1
 )
 """
