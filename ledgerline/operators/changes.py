@@ -70,39 +70,34 @@ def apply_changes(feed: DataFrame, keys: Sequence[str], values: Sequence[str], m
 
 
 def diff_snapshots(old: DataFrame, new: DataFrame, keys: Sequence[str], values: Sequence[str], version: int) -> DataFrame:
-    """Change rows that turn ``old`` into ``new``.
+    """Change rows that turn ``old`` into ``new`` (each unique on ``keys``).
 
     ``insert`` for keys only in new, ``delete`` for keys only in old, and an
     ``update_preimage``/``update_postimage`` pair for keys whose values differ
-    (NULL equals NULL). Both snapshots are joined on the key with a null-safe
-    full outer join; when they were produced by ``apply_changes`` they are
-    already partitioned by the key, so the join adds no shuffle.
+    (NULL equals NULL, in keys and values). Instead of a full outer join, the
+    two snapshots are unioned and grouped by the key once: grouping treats NULL
+    keys as equal, and only one shuffle on the key is needed.
     """
-    o = old.select(*[F.col(k).alias(f"_ok_{k}") for k in keys], F.struct(*[F.col(c) for c in values]).alias("_old"))
-    n = new.select(*[F.col(k).alias(f"_nk_{k}") for k in keys], F.struct(*[F.col(c) for c in values]).alias("_new"))
-    cond = None
-    for k in keys:
-        c = o[f"_ok_{k}"].eqNullSafe(n[f"_nk_{k}"])
-        cond = c if cond is None else cond & c
-    j = o.join(n, cond, "full_outer").withColumn("_in_old", F.col("_old").isNotNull()).withColumn(
-        "_in_new", F.col("_new").isNotNull()
+    vals = F.struct(*[F.col(c) for c in values])
+    nothing = F.lit(None).cast(old.select(vals.alias("v")).schema["v"].dataType)
+    sides = old.select(*keys, vals.alias("_old"), nothing.alias("_new")).unionByName(
+        new.select(*keys, nothing.alias("_old"), vals.alias("_new"))
     )
-    changed = None
-    for c in values:
-        d = ~F.col(f"_old.{c}").eqNullSafe(F.col(f"_new.{c}"))
-        changed = d if changed is None else changed | d
+    j = sides.groupBy(*keys).agg(F.max("_old").alias("_old"), F.max("_new").alias("_new"))
+    in_old, in_new = F.col("_old").isNotNull(), F.col("_new").isNotNull()
+    changed = ~F.col("_old").eqNullSafe(F.col("_new"))
 
-    def image(kind: str, side: str, key_side: str):
+    def image(kind: str, side: str):
         return F.struct(
-            *[F.col(f"{key_side}{k}").alias(k) for k in keys],
+            *[F.col(k).alias(k) for k in keys],
             *[F.col(f"{side}.{c}").alias(c) for c in values],
             F.lit(kind).alias("_change_type"),
         )
 
     rows = (
-        F.when(F.col("_in_new") & ~F.col("_in_old"), F.array(image("insert", "_new", "_nk_")))
-        .when(F.col("_in_old") & ~F.col("_in_new"), F.array(image("delete", "_old", "_ok_")))
-        .when(changed, F.array(image("update_preimage", "_old", "_ok_"), image("update_postimage", "_new", "_nk_")))
+        F.when(in_new & ~in_old, F.array(image("insert", "_new")))
+        .when(in_old & ~in_new, F.array(image("delete", "_old")))
+        .when(changed, F.array(image("update_preimage", "_old"), image("update_postimage", "_new")))
     )
     out = j.select(F.explode(rows).alias("_r")).select("_r.*")
     return out.withColumn("_commit_version", F.lit(int(version)).cast("bigint"))

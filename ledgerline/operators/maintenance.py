@@ -10,20 +10,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Target rows whose key is not in the source, plus every source row.
 
     Re-applying the same source gives the same result. Both sides are expected
-    to be unique on the key.
+    to be unique on the key and free of NULL key parts (a NULL key never
+    matches). The anti join is an equi-join on the key columns, so sides that
+    are already partitioned by the key are not shuffled again.
     """
-    cond = None
-    for k in keys:
-        c = target[k].eqNullSafe(source[k])
-        cond = c if cond is None else cond & c
-    kept = target.join(source, cond, "left_anti")
+    kept = target.join(source.select(*keys), list(keys), "left_anti")
     return kept.unionByName(source.select(*target.columns))
 
 

@@ -112,16 +112,16 @@ def lookup_surrogate_keys(
     fact's date (``effective_date <= at <= expiration_date``), the highest
     version when several are valid, else the default member.
 
-    The dimension is reduced to one row per member holding its versions sorted
-    newest first; the fact keeps its partitioning and every fact row (copies
-    included) gets exactly one answer.
+    The dimension is reduced, in one aggregation, to one row per member holding
+    its distinct versions sorted newest first (exact copies collapse in the
+    set); the fact keeps its partitioning and every fact row (copies included)
+    gets exactly one answer.
     """
     versions = (
-        dim.dropDuplicates()
-        .groupBy(F.col("cust_id").alias("_member"))
+        dim.groupBy(F.col("cust_id").alias("_member"))
         .agg(
             F.array_sort(
-                F.collect_list(F.struct(F.col("obj_vrs").alias("v"), F.col("effective_date").alias("s"), F.col("expiration_date").alias("e"))),
+                F.collect_set(F.struct(F.col("obj_vrs").alias("v"), F.col("effective_date").alias("s"), F.col("expiration_date").alias("e"))),
                 lambda x, y: F.when(x.v > y.v, -1).when(x.v < y.v, 1).otherwise(0),
             ).alias("_versions")
         )
@@ -195,8 +195,13 @@ def late_rows_by_period(lines: DataFrame) -> DataFrame:
     ).withColumn("late_share", F.col("late_rows").cast("double") / F.col("total_rows").cast("double"))
 
 
-def approx_distinct_keys(df: DataFrame, keys: Sequence[str] = DOC_KEY, rsd: float = 0.005) -> DataFrame:
-    """``approx_keys``: HyperLogLog++ estimate of distinct key tuples among rows
-    with no NULL key part. The sketch is merged across tasks, so nothing is
-    shuffled; ``rsd=0.005`` keeps the estimate well inside 2% of the truth."""
-    return df.filter(no_null_key(keys)).agg(F.approx_count_distinct(F.xxhash64(*keys), rsd).cast("double").alias("approx_keys"))
+def approx_distinct_keys(df: DataFrame, keys: Sequence[str] = DOC_KEY, lg_config_k: int = 16) -> DataFrame:
+    """``approx_keys``: HyperLogLog estimate of distinct key tuples among rows
+    with no NULL key part.
+
+    Each task builds a DataSketches HLL sketch (one binary buffer, merged
+    across tasks), so no rows are shuffled. ``lg_config_k=16`` gives a
+    relative standard error of about 0.4%, keeping the estimate well inside 2%.
+    """
+    sketch = F.hll_sketch_agg(F.xxhash64(*keys), lg_config_k)
+    return df.filter(no_null_key(keys)).agg(F.hll_sketch_estimate(sketch).cast("double").alias("approx_keys"))
