@@ -205,3 +205,19 @@ def approx_distinct_keys(df: DataFrame, keys: Sequence[str] = DOC_KEY, lg_config
     """
     sketch = F.hll_sketch_agg(F.xxhash64(*keys), lg_config_k)
     return df.filter(no_null_key(keys)).agg(F.hll_sketch_estimate(sketch).cast("double").alias("approx_keys"))
+
+
+def feed_amount_gaps(fact: DataFrame, keys: Sequence[str] = DOC_KEY) -> DataFrame:
+    """Document keys present in both feeds whose amounts disagree (NULL equals
+    NULL), with both amounts and the raw-minus-bex gaps."""
+    both = fact.filter(F.col("src_load_dt_raw").isNotNull() & F.col("src_load_dt_bex").isNotNull())
+    differ = ~F.col("net_sales_raw").eqNullSafe(F.col("net_sales_bex")) | ~F.col("gross_profit_raw").eqNullSafe(F.col("gross_profit_bex"))
+    return both.filter(differ).select(
+        *keys,
+        "net_sales_raw",
+        "net_sales_bex",
+        (F.col("net_sales_raw") - F.col("net_sales_bex")).alias("net_sales_gap"),
+        "gross_profit_raw",
+        "gross_profit_bex",
+        (F.col("gross_profit_raw") - F.col("gross_profit_bex")).alias("gross_profit_gap"),
+    )

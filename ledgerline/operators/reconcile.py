@@ -246,3 +246,34 @@ def failed_runs_report(audit: DataFrame) -> DataFrame:
         F.max("start_time").alias("last_failure"),
         F.max(F.struct("start_time", "id", "error_message")).alias("_last"),
     ).select("process_name", "source_table", "layer", "failures", "last_failure", F.col("_last.error_message").alias("last_error"))
+
+
+def audit_time(text: Column) -> Column:
+    """An audit time stored as ``yyyy-MM-dd HH:mm:ss`` text, as a timestamp (NULL if malformed)."""
+    return F.try_to_timestamp(F.trim(text), F.lit("yyyy-MM-dd HH:mm:ss"))
+
+
+def silver_freshness(config: DataFrame, audit: DataFrame) -> DataFrame:
+    """Per active dataset with a silver layer: the latest succeeded landing run,
+    the latest succeeded silver run, the silver lag in hours, and whether silver
+    is stale (never succeeded, or older than the latest landing)."""
+    ok = audit.filter(F.lower("execution_status") == "succeeded").select(
+        "source_table", F.lower("layer").alias("_layer"), audit_time(F.col("start_time")).alias("_ts")
+    )
+    latest = ok.groupBy("source_table", "_layer").agg(F.max("_ts").alias("_ts"))
+    landing = latest.filter(F.col("_layer") == "landing").select(F.col("source_table").alias("_lt"), F.col("_ts").alias("last_landing"))
+    silver = latest.filter(F.col("_layer") == "silver").select(F.col("source_table").alias("_st"), F.col("_ts").alias("last_silver"))
+    ds = config.filter((F.col("interface_active") == "Y") & F.col("bronze_table_name").isNotNull()).select(
+        "id", F.col("landing_target_file_nm").alias("dataset"), "process_name", "source_table_name", "bronze_table_name"
+    )
+    j = ds.join(landing, ds["source_table_name"] == landing["_lt"], "left").join(silver, ds["bronze_table_name"] == silver["_st"], "left")
+    lag = (F.unix_timestamp("last_landing") - F.unix_timestamp("last_silver")) / 3600.0
+    return j.select(
+        "id",
+        "dataset",
+        "process_name",
+        "last_landing",
+        "last_silver",
+        lag.alias("lag_hours"),
+        (F.col("last_silver").isNull() | (F.col("last_silver") < F.col("last_landing"))).alias("stale"),
+    )

@@ -97,3 +97,9 @@ def upsert(spark: SparkSession, tables_dir: str, split_day: str = "2024-01-01")
     """Lines landed before ``split_day`` upserted with those landed from it on."""
     lines = read_table(spark, tables_dir, "copa_landing")
     return upsert_lines(lines.filter(F.col("day") < split_day), lines.filter(F.col("day") >= split_day))
+
+
+def feed_amount_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Document keys in both feeds whose amounts disagree, with the gaps."""
+    fact = m.combine_feeds(read_table(spark, tables_dir, "copa_landing"), read_table(spark, tables_dir, "bex_feed"))
+    return m.feed_amount_gaps(fact)

@@ -465,6 +465,42 @@ SELECT 2, 'CHANGES', (SELECT CAST(count(*) AS BIGINT) FROM fact_changes),
   'POSTIMAGES', (SELECT CAST(count(*) AS BIGINT) FROM fact_changes WHERE _change_type = 'update_postimage')
 """
 
+QUARANTINE_BY_DAY_SQL = f"""
+WITH f AS ({_FLAGGED_LINES}),
+totals AS (SELECT day, count(*) AS day_rows FROM f GROUP BY day),
+fails AS (
+  SELECT day, '`doc_num` IS NULL' AS checks, count_if(f11) AS n FROM f GROUP BY day UNION ALL
+  SELECT day, '`customer_id` IS NULL', count_if(f12) FROM f GROUP BY day UNION ALL
+  SELECT day, '`sales_qty` < 1 OR `sales_qty` > 5000', count_if(f13) FROM f GROUP BY day UNION ALL
+  SELECT day, '`net_sales` < 0', count_if(f14) FROM f GROUP BY day UNION ALL
+  SELECT day, '`accntng_prd` < 1 OR `accntng_prd` > 12', count_if(f15) FROM f GROUP BY day UNION ALL
+  SELECT day, '`currency` NOT IN (''USD'', ''CAD'')', count_if(f16) FROM f GROUP BY day UNION ALL
+  SELECT day, '`profit_center` = ''#''', count_if(f17) FROM f GROUP BY day
+)
+SELECT fails.day, checks, CAST(n AS BIGINT) AS failed_rows, CAST(day_rows AS BIGINT) AS day_rows, n * 1.0 / day_rows AS failed_share
+FROM fails JOIN totals ON fails.day IS NOT DISTINCT FROM totals.day WHERE n > 0
+"""
+
+FEED_AMOUNT_GAPS_SQL = f"""WITH {_COMBINED_FEEDS}
+SELECT doc_num, item_num, fiscal_yr_period, net_sales_raw, net_sales_bex, net_sales_raw - net_sales_bex AS net_sales_gap,
+  gross_profit_raw, gross_profit_bex, gross_profit_raw - gross_profit_bex AS gross_profit_gap
+FROM fact WHERE src_load_dt_raw IS NOT NULL AND src_load_dt_bex IS NOT NULL
+  AND (net_sales_raw IS DISTINCT FROM net_sales_bex OR gross_profit_raw IS DISTINCT FROM gross_profit_bex)
+"""
+
+SILVER_FRESHNESS_SQL = """
+WITH ok AS (
+  SELECT source_table, lower(layer) AS layer, max(try_strptime(trim(start_time), '%Y-%m-%d %H:%M:%S')) AS ts
+  FROM audit_log WHERE lower(execution_status) = 'succeeded' GROUP BY ALL
+)
+SELECT c.id, c.landing_target_file_nm AS dataset, c.process_name, l.ts AS last_landing, s.ts AS last_silver,
+  (epoch(l.ts) - epoch(s.ts)) / 3600.0 AS lag_hours, (s.ts IS NULL OR s.ts < l.ts) AS stale
+FROM pipeline_config c
+LEFT JOIN ok l ON l.source_table = c.source_table_name AND l.layer = 'landing'
+LEFT JOIN ok s ON s.source_table = c.bronze_table_name AND s.layer = 'silver'
+WHERE c.interface_active = 'Y' AND c.bronze_table_name IS NOT NULL
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "dq_select_rules": RULE_SET_CHECKS_SQL,
     "dq_valid_rows": VALID_LINES_SQL,
@@ -535,4 +571,7 @@ ORACLE_SQL: dict[str, str] = {
     "run_sql_file": KEPT_LINES_BY_CURRENCY_SQL,
     "standalone_sql_job": FY2024_LINES_BY_COMPANY_SQL,
     "recon_query_pair": QUERY_PAIRS_SQL,
+    "quarantine_by_day": QUARANTINE_BY_DAY_SQL,
+    "feed_amount_gaps": FEED_AMOUNT_GAPS_SQL,
+    "silver_freshness": SILVER_FRESHNESS_SQL,
 }

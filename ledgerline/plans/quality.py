@@ -110,3 +110,9 @@ def dedup_business(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dedup_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landing day: input lines, distinct business lines and duplicates."""
     return dedup_counts_by_run(read_table(spark, tables_dir, "copa_landing"), LANDING_COLUMNS, "day")
+
+
+def quarantine_by_day(spark: SparkSession, tables_dir: str, dq_id: str = "1") -> DataFrame:
+    """Per landing day and check label: quarantined lines and their share of
+    the day's lines, to see when a rule started failing."""
+    return q.failures_by_day(_annotated(spark, tables_dir, dq_id))

@@ -124,3 +124,8 @@ def stage_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def failed_runs_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where stage runs fail, how often, and the last error."""
     return r.failed_runs_report(read_table(spark, tables_dir, "audit_log"))
+
+
+def silver_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per active dataset: latest successful landing and silver runs and the lag."""
+    return r.silver_freshness(read_table(spark, tables_dir, "pipeline_config"), read_table(spark, tables_dir, "audit_log"))
