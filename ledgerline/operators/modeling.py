@@ -153,17 +153,21 @@ def unmatched_dimension_keys(fact: DataFrame, dim: DataFrame, fact_key: str = "c
 def scd2_merge(versions: DataFrame, key: str, order: str, tracked: Sequence[str], start: str = "effective_date", end: str = "expiration_date", flag: str = "curr_flg") -> DataFrame:
     """Dimension history with no redundant versions.
 
-    Per member in ``order``: a version whose tracked attributes equal the
-    previous one's is dropped (equal to the previous kept version, since a
-    dropped version equals the one kept before it); each kept version ends the
-    day before the next kept one starts, the last ends 9999-12-31 and is the
-    only current one. Both windows share one partitioning and sort.
+    Exact copies of a row are dropped first. Per member in ``order``: a version
+    whose tracked attributes equal the previous one's is dropped (equal to the
+    previous kept version, since a dropped version equals the one kept before
+    it); each kept version ends the day before the next kept one starts, the
+    last ends 9999-12-31 and is the only current one. All windows share one
+    partitioning by the member, so the dimension is shuffled once.
     """
+    others = [c for c in versions.columns if c not in (key, order)]
+    w_copy = Window.partitionBy(key).orderBy(order, *others)
+    whole = F.struct(*[F.col(c) for c in versions.columns])
+    unique = versions.withColumn("_copy", F.lag(whole).over(w_copy).eqNullSafe(whole)).filter(~F.col("_copy")).drop("_copy")
     w = Window.partitionBy(key).orderBy(order)
     attrs = F.struct(*[F.col(c) for c in tracked])
     prev = F.lag(attrs).over(w)
-    first = F.row_number().over(w) == 1
-    kept = versions.withColumn("_keep", first | ~prev.eqNullSafe(attrs)).filter("_keep").drop("_keep")
+    kept = unique.withColumn("_keep", ~prev.eqNullSafe(attrs)).filter("_keep").drop("_keep")
     nxt = F.lead(start).over(w)
     out = kept.withColumns(
         {

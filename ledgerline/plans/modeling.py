@@ -59,8 +59,7 @@ def reporting_aggregate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scd2_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer dimension history without redundant versions."""
-    cv = read_table(spark, tables_dir, "customer_versions").dropDuplicates()
-    cv = cv.filter(~F.col("curr_flg").eqNullSafe(F.lit("NA")))
+    cv = read_table(spark, tables_dir, "customer_versions").filter(~F.col("curr_flg").eqNullSafe(F.lit("NA")))
     return m.scd2_merge(cv, "cust_id", "obj_vrs", TRACKED)
 
 

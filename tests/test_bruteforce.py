@@ -5,6 +5,7 @@ counts."""
 import hashlib
 import json
 import re
+from collections import Counter
 
 import pytest
 
@@ -177,3 +178,25 @@ def test_created_table_schema(spark, sf001):
     want = business + [(c, "string") for c in ("integration_key", "job_id", "run_id", "extract_run_id")]
     assert [(n, t) for _, n, t in got] == want
     assert [o for o, _, _ in got] == list(range(1, 23))
+
+
+def test_annotation_details_match_flags(spark, sf0001):
+    flags = [
+        ("f11", "`doc_num` IS NULL"), ("f12", "`customer_id` IS NULL"), ("f13", "`sales_qty` < 1 OR `sales_qty` > 5000"),
+        ("f14", "`net_sales` < 0"), ("f15", "`accntng_prd` < 1 OR `accntng_prd` > 12"),
+        ("f16", "`currency` NOT IN ('USD', 'CAD')"), ("f17", "`profit_center` = '#'"),
+    ]
+    from ledgerline.plans.oracle import _FLAGGED_LINES
+
+    cols, rows = duck(sf0001, _FLAGGED_LINES)
+    idx = {c: i for i, c in enumerate(cols)}
+    ident = ["doc_num", "item_num", "fiscal_yr_period", "day", "hr", "source_file"]
+    want = Counter(
+        tuple(r[idx[c]] for c in ident) + (tuple(label for f, label in flags if r[idx[f]]),) for r in rows
+    )
+    got = Counter()
+    for r in quality.dq_annotate(spark, sf0001).collect():
+        labels = tuple(d[0] for d in r.dq_details)
+        assert r.dq_record_status == ("invalid" if labels else "valid")
+        got[tuple(r[c] for c in ident) + (labels,)] += 1
+    assert got == want

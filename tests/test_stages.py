@@ -1,5 +1,7 @@
 """Restart and replay behaviour of the streaming stages on a small landing folder."""
 
+from decimal import Decimal
+
 from pyspark.sql import functions as F
 
 from ledgerline.operators import quality as q
@@ -65,3 +67,23 @@ def test_drain_resumes_from_checkpoint(spark):
     spark.createDataFrame([(2, 2, "d")], SCHEMA).write.parquet(f"{inbox}/2")
     assert run().input_rows == 1
     assert spark.read.parquet(ws.path("sink")).count() == 2
+
+
+def test_running_totals_survive_restarts(spark):
+    ws = Workspace(spark)
+    inbox = ws.path("inbox")
+    schema = "day string, company_code string, net_sales decimal(18,2)"
+    spark.createDataFrame([("d1", "C1", Decimal(1)), ("d1", "C1", None), ("d2", "C2", Decimal(5))], schema).write.parquet(f"{inbox}/1")
+    spark.createDataFrame([("d1", "C1", Decimal(2))], schema).write.parquet(f"{inbox}/2")
+    table = ws.table("gold.totals")
+    spark.sql(f"CREATE TABLE {table} (day string, company_code string, row_count bigint, net_sales decimal(28,2)) USING parquet")
+
+    def run():
+        stream = landing_stream(spark, inbox, spark.createDataFrame([], schema).schema, max_files_per_trigger=1)
+        st.publish_totals(st.running_totals(stream, ["day", "company_code"], "net_sales"), table, ws.path("chk"))
+        spark.catalog.refreshTable(table)
+        return {(r.day, r.company_code): (r.row_count, float(r.net_sales) if r.net_sales is not None else None) for r in spark.table(table).collect()}
+
+    assert run() == {("d1", "C1"): (3, 3.0), ("d2", "C2"): (1, 5.0)}
+    spark.createDataFrame([("d2", "C2", Decimal(7))], schema).write.parquet(f"{inbox}/3")
+    assert run() == {("d1", "C1"): (3, 3.0), ("d2", "C2"): (2, 12.0)}
