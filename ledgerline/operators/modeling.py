@@ -80,7 +80,7 @@ def combine_feeds(raw: DataFrame, bex: DataFrame, keys: Sequence[str] = DOC_KEY)
         F.col("_b.net_sales").alias("net_sales_bex"),
         F.col("_b.gross_profit").alias("gross_profit_bex"),
         F.col("_b.src_load_dt").alias("src_load_dt_bex"),
-        F.coalesce(F.col("_r.customer_id"), F.col("_b.customer_id")).alias("_customer_id"),
+        F.when(F.col("_r").isNotNull(), F.col("_r.customer_id")).otherwise(F.col("_b.customer_id")).alias("_customer_id"),
     )
 
 

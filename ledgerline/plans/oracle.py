@@ -249,7 +249,7 @@ bex AS (SELECT doc_num, item_num, fiscal_yr_period, net_sales AS net_sales_bex,
 fact AS (
   SELECT coalesce(r.doc_num, b.doc_num) AS doc_num, coalesce(r.item_num, b.item_num) AS item_num,
     coalesce(r.fiscal_yr_period, b.fiscal_yr_period) AS fiscal_yr_period, net_sales_raw, gross_profit_raw, src_load_dt_raw,
-    net_sales_bex, gross_profit_bex, src_load_dt_bex, coalesce(customer_raw, customer_bex) AS customer_id
+    net_sales_bex, gross_profit_bex, src_load_dt_bex, CASE WHEN r.doc_num IS NOT NULL THEN customer_raw ELSE customer_bex END AS customer_id
   FROM raw r FULL OUTER JOIN bex b USING (doc_num, item_num, fiscal_yr_period)
 )
 """

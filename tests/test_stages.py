@@ -87,3 +87,40 @@ def test_running_totals_survive_restarts(spark):
     assert run() == {("d1", "C1"): (3, 3.0), ("d2", "C2"): (1, 5.0)}
     spark.createDataFrame([("d2", "C2", Decimal(7))], schema).write.parquet(f"{inbox}/3")
     assert run() == {("d1", "C1"): (3, 3.0), ("d2", "C2"): (2, 12.0)}
+
+
+def test_silver_replay_after_failure_between_writes(spark):
+    ws = Workspace(spark)
+    landing = ws.path("landing")
+    spark.createDataFrame([(1, 1, "d1"), (1, 1, "d2"), (None, 5, "d1"), (3, 99, "d1")], SCHEMA).write.parquet(f"{landing}/a")
+    rules = [
+        q.QualityRule("1", "id", "invalid_primary_column", None, "`id` IS NULL"),
+        q.QualityRule("2", "qty", "data_check", "Is Between 1 and 10", "`qty` < 1 OR `qty` > 10"),
+    ]
+    shape = spark.createDataFrame([], SCHEMA)
+    silver = BatchTable(spark, ws.table("silver.r"), st.silver_rows(shape, ["day"], False, "j", "r"))
+    invalid = BatchTable(spark, ws.table("silver.r_invalid"), q.quarantine_rows(q.annotate(shape, rules), "j", "r"))
+    gate = ws.table("control.gate")
+    # The template reads a gate table that does not exist yet, so the first run
+    # fails after the quarantine write and before the silver write.
+    template = f"INSERT INTO $$target_table_name SELECT * FROM $$bronze_temp_table_name WHERE EXISTS (SELECT 1 FROM {gate})"
+
+    def run():
+        return st.bronze_to_silver(
+            spark, landing_stream(spark, landing, shape.schema), rules, silver, invalid, ws.path("chk"), ws.path("audit"),
+            template=template, options={}, housekeeping=["day"], md5=False, dataset_id=1, source_table="b",
+            target_table="s", job_id="j", run_id="r",
+        )
+
+    try:
+        run()
+        raise AssertionError("the first run should fail")
+    except Exception as exc:
+        assert "gate" in str(exc).lower() or "TABLE_OR_VIEW_NOT_FOUND" in str(exc)
+    assert invalid.read().count() == 2 and silver.read().count() == 0
+    spark.sql(f"CREATE TABLE {gate} USING parquet AS SELECT 1 AS one")
+    run()
+    assert invalid.read().count() == 2
+    assert silver.read().count() == 1
+    statuses = sorted(r.execution_status for r in spark.read.parquet(ws.path("audit")).collect())
+    assert statuses == ["FAILED", "SUCCEEDED"]
