@@ -84,10 +84,6 @@ def combine_feeds(raw: DataFrame, bex: DataFrame, keys: Sequence[str] = DOC_KEY)
     )
 
 
-def dedupe_exact(df: DataFrame) -> DataFrame:
-    return df.dropDuplicates()
-
-
 def current_versions(dim: DataFrame, key: str = "cust_id", flag: str = "curr_flg", version: str = "obj_vrs") -> DataFrame:
     """Per member, the highest version flagged exactly ``'Y'``."""
     return dim.filter(F.col(flag) == "Y").groupBy(F.col(key).alias("_member")).agg(F.max(version).alias("_current"))

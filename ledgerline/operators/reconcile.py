@@ -14,9 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-RECON_COLUMNS = "silver_key string, silver_count bigint, gold_key string, gold_count bigint, matched boolean"
-
-
 def finished(audit: DataFrame) -> DataFrame:
     """Audit rows with a status that is not ``started`` (any case); failures stay."""
     return audit.filter(F.col("execution_status").isNotNull() & (F.lower("execution_status") != "started"))

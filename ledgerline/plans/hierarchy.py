@@ -14,6 +14,8 @@ from ledgerline.sources.tables import read_table
 from ledgerline.sources.workspace import Workspace
 
 SKIP_PREFIX = "ZZ9"
+# Profit center of lines not assigned to any center; it is never a segment leaf.
+UNASSIGNED = "#"
 
 
 def hierarchy_path(spark: SparkSession, tables_dir: str, skip_prefix: str = SKIP_PREFIX) -> DataFrame:
@@ -52,7 +54,8 @@ def segment_leaf_keys(spark: SparkSession, tables_dir: str, segment: str = "reta
 def filter_by_segment(spark: SparkSession, tables_dir: str, segment: str = "Retail", width: int = 1) -> DataFrame:
     """Landed lines whose profit center is a leaf of the segment."""
     leaves = h.segment_leaves(classify_center_hierarchy(spark, tables_dir), segment, width)
-    return h.filter_by_leaves(read_table(spark, tables_dir, "copa_landing"), "profit_center", leaves)
+    lines = read_table(spark, tables_dir, "copa_landing")
+    return h.filter_by_leaves(lines.filter(F.col("profit_center") != UNASSIGNED), "profit_center", leaves)
 
 
 def hierarchy_leaf_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from collections import Counter
 import pytest
 
 from ledgerline.plans import hierarchy, modeling, quality, recon, sql_jobs, stages
-from ledgerline.plans.oracle import ALL_LINE_COLUMNS, LINE_COLUMNS, VALID_LINES_SQL
+from ledgerline.plans.oracle import LINE_COLUMNS, VALID_LINES_SQL
 
 from compare import duck
 
