@@ -124,3 +124,32 @@ def test_silver_replay_after_failure_between_writes(spark):
     assert silver.read().count() == 1
     statuses = sorted(r.execution_status for r in spark.read.parquet(ws.path("audit")).collect())
     assert statuses == ["FAILED", "SUCCEEDED"]
+
+
+def test_gold_stage_skips_consumed_versions(spark):
+    ws = Workspace(spark)
+    feed_dir = ws.path("changes")
+    schema = "k string, v int, extract_run_id string, _change_type string, _commit_version bigint"
+    spark.createDataFrame(
+        [("a", 1, "x1", "insert", 1), ("a", 1, "x2", "update_preimage", 2), ("a", 2, "x2", "update_postimage", 2), ("b", 3, "x3", "insert", 3)],
+        schema,
+    ).write.parquet(feed_dir)
+    changes = spark.read.parquet(feed_dir)
+    shape = changes.limit(0).withColumns({c: F.lit(None).cast("string") for c in ("business_unit", "segment_name", "source_system_name")})
+    gold = BatchTable(spark, ws.table("gold.g"), shape)
+    ctx = {"business_unit": "BU", "segment_name": "SEG", "source_system_name": "SYS"}
+
+    def run(stored):
+        stream = landing_stream(spark, feed_dir, changes.schema)
+        return st.silver_to_gold(
+            spark, changes, stream, gold, ws.path("chk"), ws.path("audit"), stored_version=stored,
+            template="INSERT INTO $$target_table_name SELECT * FROM $$silver_temp_table_name", options={}, context=ctx,
+            dataset_id=1, source_table="s", target_table="g", job_id="j", run_id="r",
+        )
+
+    first = run(1)
+    assert first.status == "SUCCEEDED" and first.extra["version"] == 3
+    got = gold.read()
+    assert got.count() == 3 and {r.business_unit for r in got.collect()} == {"BU"}
+    assert first.source_count == 3
+    assert run(first.extra["version"]).status == "SKIPPED"
