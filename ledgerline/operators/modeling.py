@@ -176,13 +176,33 @@ def scd2_merge(versions: DataFrame, key: str, order: str, tracked: Sequence[str]
 
 def validity_overlaps(versions: DataFrame, key: str = "cust_id", order: str = "obj_vrs", start: str = "effective_date", end: str = "expiration_date") -> DataFrame:
     """Pairs of versions of one member whose closed validity intervals share a
-    day; rows with a NULL date never overlap. An equi-join on the member keeps
-    the comparison within one member's versions."""
-    v = versions.dropDuplicates().filter(F.col(start).isNotNull() & F.col(end).isNotNull()).select(key, order, start, end)
-    a = v.select(F.col(key).alias("_k"), F.col(order).alias("_va"), F.col(start).alias("_sa"), F.col(end).alias("_ea"))
-    b = v.select(F.col(key).alias("_kb"), F.col(order).alias("_vb"), F.col(start).alias("_sb"), F.col(end).alias("_eb"))
-    j = a.join(b, (F.col("_k") == F.col("_kb")) & (F.col("_va") < F.col("_vb")) & (F.col("_sa") <= F.col("_eb")) & (F.col("_sb") <= F.col("_ea")))
-    return j.select(F.col("_k").alias(key), F.col("_va").alias(f"{order}_a"), F.col("_vb").alias(f"{order}_b")).distinct()
+    day; rows with a NULL date, or ending before they start, never overlap.
+
+    A range join by buckets: every interval is listed under each calendar year
+    it covers (ends are clipped at the latest start in the data, since no
+    overlap can begin later), versions are joined on member and year, and a
+    pair is kept only in the year where its overlap begins, so each pair is
+    found once and only versions sharing a year are ever compared.
+    """
+    v = versions.select(key, order, start, end).dropDuplicates().filter(
+        F.col(start).isNotNull() & F.col(end).isNotNull() & (F.col(start) <= F.col(end))
+    )
+    latest_start = v.agg(F.max(start)).first()[0]
+    if latest_start is None:
+        return v.select(F.col(key), F.col(order).alias(f"{order}_a"), F.col(order).alias(f"{order}_b")).limit(0)
+    years = F.sequence(F.year(start), F.year(F.least(F.col(end), F.lit(latest_start))))
+    listed = v.withColumn("_year", F.explode(years))
+    a = listed.select(F.col(key).alias("_k"), F.col("_year").alias("_y"), F.col(order).alias("_va"), F.col(start).alias("_sa"), F.col(end).alias("_ea"))
+    b = listed.select(F.col(key).alias("_kb"), F.col("_year").alias("_yb"), F.col(order).alias("_vb"), F.col(start).alias("_sb"), F.col(end).alias("_eb"))
+    cond = (
+        (F.col("_k") == F.col("_kb"))
+        & (F.col("_y") == F.col("_yb"))
+        & (F.col("_va") < F.col("_vb"))
+        & (F.col("_sa") <= F.col("_eb"))
+        & (F.col("_sb") <= F.col("_ea"))
+        & (F.col("_y") == F.year(F.greatest(F.col("_sa"), F.col("_sb"))))
+    )
+    return a.join(b, cond).select(F.col("_k").alias(key), F.col("_va").alias(f"{order}_a"), F.col("_vb").alias(f"{order}_b"))
 
 
 def late_rows_by_period(lines: DataFrame) -> DataFrame:

@@ -330,7 +330,7 @@ FROM kept WINDOW w AS (PARTITION BY cust_id ORDER BY obj_vrs)
 
 VALIDITY_OVERLAPS_SQL = """
 WITH v AS (SELECT DISTINCT cust_id, obj_vrs, effective_date, expiration_date FROM customer_versions
-  WHERE effective_date IS NOT NULL AND expiration_date IS NOT NULL)
+  WHERE effective_date IS NOT NULL AND expiration_date IS NOT NULL AND effective_date <= expiration_date)
 SELECT DISTINCT a.cust_id, a.obj_vrs AS obj_vrs_a, b.obj_vrs AS obj_vrs_b FROM v a JOIN v b
   ON a.cust_id = b.cust_id AND a.obj_vrs < b.obj_vrs AND a.effective_date <= b.expiration_date AND b.effective_date <= a.expiration_date
 """

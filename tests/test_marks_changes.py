@@ -127,3 +127,20 @@ def test_surrogate_lookup_defaults(spark):
     )
     got = [(r.customer_id, r.cust_key, r.cust_obj_vrs) for r in m.lookup_surrogate_keys(fact, dim).orderBy("posting_date", "customer_id").collect()]
     assert sorted(got, key=str) == sorted([("c1", "#", 1), ("c1", "c1", 1), ("c1", "c1", 2), (None, "#", 1), ("zz", "#", 1)], key=str)
+
+
+def test_validity_overlaps_edges(spark):
+    d = dt.date
+    rows = [
+        ("c", 1, d(2020, 1, 1), d(9999, 12, 31)),
+        ("c", 2, d(2021, 6, 1), d(2023, 1, 1)),
+        ("c", 3, d(2023, 1, 1), d(2023, 2, 1)),
+        ("c", 4, d(2024, 5, 1), d(2024, 4, 1)),
+        ("c", 5, None, d(2024, 4, 1)),
+        ("c", 2, d(2021, 6, 1), d(2023, 1, 1)),
+        ("e", 1, d(2020, 1, 1), d(2020, 12, 31)),
+        ("e", 2, d(2021, 1, 1), d(2021, 12, 31)),
+    ]
+    df = spark.createDataFrame(rows, "cust_id string, obj_vrs int, effective_date date, expiration_date date")
+    got = sorted((r.cust_id, r.obj_vrs_a, r.obj_vrs_b) for r in m.validity_overlaps(df).collect())
+    assert got == [("c", 1, 2), ("c", 1, 3), ("c", 2, 3)]
