@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.joins import bounded_broadcast
+from ledgerline.functions.joins import BROADCAST_MAX_ROWS, bounded_broadcast
 from ledgerline.functions.text import normalise_node, zero_fill
 
 
@@ -80,6 +80,7 @@ def classify_hierarchy(
     rule_b: str,
     skip_prefix: str | None = None,
     level_prefix: str = "lvl_",
+    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Label hierarchy rows from path rules.
 
@@ -93,7 +94,7 @@ def classify_hierarchy(
         if t not in hier.columns:
             hier = hier.withColumn(t, F.lit(None).cast("string"))
     out_cols = hier.columns
-    by_root = bounded_broadcast(rules_by_root(rules, rule_a, rule_b))
+    by_root = bounded_broadcast(rules_by_root(rules, rule_a, rule_b), broadcast_max_rows)
     path = hierarchy_path(levels, skip_prefix)
     joined = hier.join(by_root, hier[f"`{root}`"] == by_root["_root"], "left")
     applying = F.filter(
@@ -117,14 +118,14 @@ def segment_leaves(labelled: DataFrame, segment: str, width: int, segment_col: s
     return rows.select(zero_fill(F.col(leaf_col), width).alias("leaf_key")).distinct()
 
 
-def filter_by_leaves(df: DataFrame, key: str, leaves: DataFrame, leaf_col: str = "leaf_key") -> DataFrame:
+def filter_by_leaves(df: DataFrame, key: str, leaves: DataFrame, leaf_col: str = "leaf_key", broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Rows whose ``key`` equals one of the leaves exactly (a semi join).
 
     The leaf list is broadcast after a size check, so the fact side is not
     shuffled by its skewed key.
     """
     distinct = leaves.select(F.col(leaf_col).alias("_leaf")).filter(F.col("_leaf").isNotNull()).distinct()
-    return df.join(bounded_broadcast(distinct), df[f"`{key}`"] == F.col("_leaf"), "left_semi")
+    return df.join(bounded_broadcast(distinct, broadcast_max_rows), df[f"`{key}`"] == F.col("_leaf"), "left_semi")
 
 
 def leaf_coverage(fact: DataFrame, key: str, labelled: DataFrame, label_a: str, label_b: str, leaf_col: str = "leaf_node") -> DataFrame:

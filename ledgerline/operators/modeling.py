@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.joins import bounded_broadcast
+from ledgerline.functions.joins import BROADCAST_MAX_ROWS, bounded_broadcast
 
 OPEN_END = _dt.date(9999, 12, 31)
 DOC_KEY = ("doc_num", "item_num", "fiscal_yr_period")
@@ -89,9 +89,9 @@ def current_versions(dim: DataFrame, key: str = "cust_id", flag: str = "curr_flg
     return dim.filter(F.col(flag) == "Y").groupBy(F.col(key).alias("_member")).agg(F.max(version).alias("_current"))
 
 
-def tag_current_version(fact: DataFrame, dim: DataFrame, fact_key: str, out: str = "cust_current_vrs") -> DataFrame:
+def tag_current_version(fact: DataFrame, dim: DataFrame, fact_key: str, out: str = "cust_current_vrs", broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Add the member's current dimension version (NULL when none)."""
-    cur = bounded_broadcast(current_versions(dim))
+    cur = bounded_broadcast(current_versions(dim), broadcast_max_rows)
     j = fact.join(cur, fact[fact_key] == cur["_member"], "left")
     return j.withColumn(out, F.col("_current").cast("int")).drop("_member", "_current")
 
@@ -103,6 +103,7 @@ def lookup_surrogate_keys(
     at: str = "posting_date",
     default_key: str = "#",
     default_version: int = 1,
+    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Add ``cust_key`` and ``cust_obj_vrs``: the dimension version valid at the
     fact's date (``effective_date <= at <= expiration_date``), the highest
@@ -122,7 +123,7 @@ def lookup_surrogate_keys(
             ).alias("_versions")
         )
     )
-    j = fact.join(bounded_broadcast(versions), fact[fact_key] == F.col("_member"), "left")
+    j = fact.join(bounded_broadcast(versions, broadcast_max_rows), fact[fact_key] == F.col("_member"), "left")
     valid = F.filter(F.col("_versions"), lambda x: (x.s <= F.col(at)) & (F.col(at) <= x.e))
     hit = F.try_element_at(valid, F.lit(1))
     return j.withColumn("_hit", hit).withColumns(

@@ -77,3 +77,11 @@ def test_filter_by_leaves(spark):
     facts = spark.createDataFrame([("1",), ("1",), ("#",), (None,), ("6",)], "pc string")
     kept = h.filter_by_leaves(facts, "pc", h.segment_leaves(labelled, "east", 1))
     assert sorted(r.pc for r in kept.collect()) == ["1", "1"]
+
+
+def test_labels_without_broadcast_match(spark):
+    hier, rules = frames(spark)
+    args = (hier, rules, "segment", "sub_segment", "segment", "sub_segment", "ZZ9")
+    small = sorted(h.classify_hierarchy(*args).collect(), key=lambda r: r.leaf_node)
+    big = sorted(h.classify_hierarchy(*args, broadcast_max_rows=0).collect(), key=lambda r: r.leaf_node)
+    assert small == big

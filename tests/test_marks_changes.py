@@ -144,3 +144,19 @@ def test_validity_overlaps_edges(spark):
     df = spark.createDataFrame(rows, "cust_id string, obj_vrs int, effective_date date, expiration_date date")
     got = sorted((r.cust_id, r.obj_vrs_a, r.obj_vrs_b) for r in m.validity_overlaps(df).collect())
     assert got == [("c", 1, 2), ("c", 1, 3), ("c", 2, 3)]
+
+
+def test_lookup_shuffle_fallback_matches_broadcast(spark):
+    d = dt.date
+    dim_rows = [("hot", 1, d(2020, 1, 1), d(2020, 12, 31)), ("hot", 2, d(2021, 1, 1), d(9999, 12, 31))]
+    dim_rows += [(f"c{i}", 1, d(2020, 1, 1), d(9999, 12, 31)) for i in range(20)]
+    dim = spark.createDataFrame(dim_rows, "cust_id string, obj_vrs int, effective_date date, expiration_date date")
+    # One customer holds most fact rows, the rest are spread out.
+    facts = [("hot", d(2020 + (i % 3), 6, 1)) for i in range(300)] + [(f"c{i % 25}", d(2022, 1, 1)) for i in range(60)]
+    fact = spark.createDataFrame(facts, "customer_id string, posting_date date")
+    cols = ["customer_id", "posting_date", "cust_key", "cust_obj_vrs"]
+    small = sorted(tuple(r[c] for c in cols) for r in m.lookup_surrogate_keys(fact, dim).collect())
+    big = sorted(tuple(r[c] for c in cols) for r in m.lookup_surrogate_keys(fact, dim, broadcast_max_rows=0).collect())
+    assert small == big and len(small) == 360
+    plan = m.lookup_surrogate_keys(fact, dim, broadcast_max_rows=0)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan or "BroadcastHashJoin" in plan
