@@ -62,6 +62,8 @@ def test_jdbc_round_trip(spark):
     assert sorted(back.collect(), key=str) == sorted(df.collect() * 2, key=str)
     picked = jdbc.jdbc_read_query(spark, opts, 'SELECT "id" FROM T1 WHERE "id" = 1')
     assert picked.count() == 2
+    split = jdbc.jdbc_read_table(spark, opts, "T1", "id", 1, 3, 2)
+    assert split.rdd.getNumPartitions() == 2 and split.count() == 4
 
 
 def test_create_table_names_and_rerun(spark):
