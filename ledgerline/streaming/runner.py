@@ -50,37 +50,54 @@ def drain(writer: DataStreamWriter, checkpoint: str, to_table: str | None = None
 class BatchTable:
     """A table written one micro-batch at a time, replay-safe.
 
-    The table is partitioned by ``batch_id``; ``write(df, batch_id)``
-    overwrites exactly that partition. ``stage`` is a companion table with the
-    same columns (without ``batch_id``) that SQL templates can ``INSERT INTO``;
-    ``commit_stage(batch_id)`` moves its content into the batch's partition.
+    The table is partitioned by ``batch_id``. ``write(df, batch_id)``
+    overwrites exactly that partition. For SQL templates, ``open_batch``
+    clears the batch's partition and returns a per-batch table located at the
+    partition's folder, which the template can ``INSERT INTO`` any number of
+    times; ``close_batch`` drops that table (its files stay) and refreshes the
+    target. A replayed batch therefore replaces what its first attempt wrote,
+    and every row is written once.
     """
 
     def __init__(self, spark: SparkSession, table: str, template: DataFrame):
         self.spark = spark
         self.table = table
-        self.stage = table[:-1] + "__stage`" if table.endswith("`") else table + "__stage"
         self.columns = template.columns
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in template.schema.fields)
-        # Managed tables: their files live in the database's folder (the run
-        # workspace), and the stage can be truncated between batches.
+        self._types = [(f.name, f.dataType.simpleString()) for f in template.schema.fields]
+        cols = ", ".join(f"`{n}` {t}" for n, t in self._types)
+        # A managed table: its files live in the database's folder, the run workspace.
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {table} ({cols}, `{BATCH_COLUMN}` bigint) USING parquet "
             f"PARTITIONED BY (`{BATCH_COLUMN}`)"
         )
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {self.stage} ({cols}) USING parquet")
+        info = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").filter(F.col("col_name") == "Location").first()
+        self.location = info["data_type"].rstrip("/")
+
+    def _partition(self, batch_id: int) -> str:
+        return f"PARTITION (`{BATCH_COLUMN}` = {int(batch_id)})"
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         view = f"_batch_rows_{abs(hash(self.table))}_{batch_id}"
         df.select(*[f"`{c}`" for c in self.columns]).createOrReplaceTempView(view)
-        df.sparkSession.sql(f"INSERT OVERWRITE TABLE {self.table} PARTITION (`{BATCH_COLUMN}` = {int(batch_id)}) SELECT * FROM {view}")
+        df.sparkSession.sql(f"INSERT OVERWRITE TABLE {self.table} {self._partition(batch_id)} SELECT * FROM {view}")
         df.sparkSession.catalog.dropTempView(view)
 
-    def clear_stage(self, session: SparkSession) -> None:
-        session.sql(f"TRUNCATE TABLE {self.stage}")
+    def _batch_table(self, batch_id: int) -> str:
+        base = self.table[:-1] if self.table.endswith("`") else self.table
+        return f"{base}__batch_{int(batch_id)}`" if self.table.endswith("`") else f"{base}__batch_{int(batch_id)}"
+
+    def open_batch(self, session: SparkSession, batch_id: int) -> str:
+        empty = ", ".join(f"CAST(NULL AS {t}) AS `{n}`" for n, t in self._types)
+        session.sql(f"INSERT OVERWRITE TABLE {self.table} {self._partition(batch_id)} SELECT {empty} WHERE false")
+        name = self._batch_table(batch_id)
+        cols = ", ".join(f"`{n}` {t}" for n, t in self._types)
+        session.sql(f"DROP TABLE IF EXISTS {name}")
+        session.sql(f"CREATE TABLE {name} ({cols}) USING parquet LOCATION '{self.location}/{BATCH_COLUMN}={int(batch_id)}'")
+        return name
 
-    def commit_stage(self, session: SparkSession, batch_id: int) -> None:
-        session.sql(f"INSERT OVERWRITE TABLE {self.table} PARTITION (`{BATCH_COLUMN}` = {int(batch_id)}) SELECT * FROM {self.stage}")
+    def close_batch(self, session: SparkSession, batch_id: int) -> None:
+        session.sql(f"DROP TABLE IF EXISTS {self._batch_table(batch_id)}")
+        session.sql(f"REFRESH TABLE {self.table}")
 
     def read(self) -> DataFrame:
         self.spark.catalog.refreshTable(self.table)
@@ -103,17 +120,17 @@ def run_template_on_batch(
     view_key: str,
     target_key: str = "target_table_name",
 ) -> None:
-    """Expose the batch as a view in the batch's own session, run the SQL
-    template with the target bound to the stage, then commit the stage into the
-    batch's partition of the target."""
+    """Expose the batch as a view in the batch's own session and run the SQL
+    template with the target bound to the batch's own partition."""
     session = batch.sparkSession
     view = f"{view_key}_{int(batch_id)}"
     batch.createOrReplaceTempView(view)
-    target.clear_stage(session)
-    sql = fill_placeholders(template, {**options, view_key: view, target_key: target.stage})
-    session.sql(sql)
-    target.commit_stage(session, batch_id)
-    session.catalog.dropTempView(view)
+    name = target.open_batch(session, batch_id)
+    try:
+        session.sql(fill_placeholders(template, {**options, view_key: view, target_key: name}))
+    finally:
+        target.close_batch(session, batch_id)
+        session.catalog.dropTempView(view)
 
 
 def microbatch_sql(
