@@ -38,6 +38,8 @@ def recon_verdict(spark: SparkSession, tables_dir: str, process: str = PROCESS)
 
 
 def recon_summary(spark: SparkSession, tables_dir: str, process: str = PROCESS, as_of: str = AS_OF) -> DataFrame:
+    """Nested reconciliation summary per dataset: layer identifiers and counts,
+    and the check messages."""
     return r.recon_summary(read_table(spark, tables_dir, "pipeline_config"), read_table(spark, tables_dir, "audit_log"), process, as_of)
 
 

@@ -200,3 +200,14 @@ def test_annotation_details_match_flags(spark, sf0001):
         assert r.dq_record_status == ("invalid" if labels else "valid")
         got[tuple(r[c] for c in ident) + (labels,)] += 1
     assert got == want
+
+
+def test_summary_flattens_to_report(spark, sf001):
+    nested = recon.recon_summary(spark, sf001)
+    report = {r.dataset: r for r in recon.recon_report(spark, sf001).collect()}
+    for r in nested.collect():
+        flat = report[r.dataset]
+        assert r.count_info.silver["count"] == flat.silver_count
+        assert r.count_info.landing["count"] == flat.landing_count
+        assert (r.summary[-1] if r.summary else None) == flat.status
+        assert r.count_info.bronze.identifier.startswith("erp.") or r.count_info.bronze.identifier.startswith("bronze.")

@@ -116,3 +116,10 @@ def test_fingerprint_text_forms(spark):
     )
     text = df.select(F.concat(*[F.col(c).cast("string") for c in df.columns]).alias("t")).first().t
     assert text == "712.502024-01-022024-01-02 03:04:05.122024-01-02 03:04:05"
+
+
+def test_rule_builders_match_rule_rows(spark, lines):
+    built = [q.dq_not_null("id"), q.dq_range("qty", 1, 10), q.dq_predicate("amount", "< 0")]
+    ann = q.annotate(lines, built)
+    assert ann.filter("dq_record_status = 'invalid'").count() == 3
+    assert [r.check for r in built] == ["`id` IS NULL", "`qty` < 1 OR `qty` > 10", "`amount` < 0"]
