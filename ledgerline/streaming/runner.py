@@ -9,12 +9,13 @@ what its first attempt wrote instead of adding to it.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
 
 from ledgerline.functions.templates import fill_placeholders
 
@@ -23,27 +24,70 @@ BATCH_COLUMN = "batch_id"
 
 @dataclass
 class RunStats:
-    """What one drained run processed, from the query's progress reports."""
+    """What one drained run processed: its micro-batch ids and input rows."""
 
     batches: list[int] = field(default_factory=list)
     input_rows: int = 0
 
 
-def drain(writer: DataStreamWriter, checkpoint: str, to_table: str | None = None, path: str | None = None) -> RunStats:
+class _RunProgress(StreamingQueryListener):
+    """Collects the progress reports of one query run, all of them (the
+    query's own ``recentProgress`` keeps only the latest ones)."""
+
+    def __init__(self):
+        self.rows: dict[str, dict[int, int]] = {}
+        self.finished: set[str] = set()
+        self.cond = threading.Condition()
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        p = event.progress
+        with self.cond:
+            self.rows.setdefault(str(p.runId), {})[int(p.batchId)] = int(p.numInputRows or 0)
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        with self.cond:
+            self.finished.add(str(event.runId))
+            self.cond.notify_all()
+
+
+def drain(
+    writer: DataStreamWriter,
+    checkpoint: str,
+    spark: SparkSession,
+    to_table: str | None = None,
+    path: str | None = None,
+    report_timeout: float = 120.0,
+) -> RunStats:
     """Start the stream with ``availableNow``, wait until the available input
     is processed, and report the batches and rows of this run."""
-    w = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    if to_table:
-        q: StreamingQuery = w.toTable(to_table)
-    else:
-        q = w.start(path) if path else w.start()
-    q.awaitTermination()
+    listener = _RunProgress()
+    spark.streams.addListener(listener)
+    try:
+        w = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+        if to_table:
+            q: StreamingQuery = w.toTable(to_table)
+        else:
+            q = w.start(path) if path else w.start()
+        q.awaitTermination()
+        run = str(q.runId)
+        with listener.cond:
+            listener.cond.wait_for(lambda: run in listener.finished, timeout=report_timeout)
+            seen = dict(listener.rows.get(run, {}))
+    finally:
+        spark.streams.removeListener(listener)
+    if not seen:
+        seen = {int(p.batchId): int(p.numInputRows or 0) for p in q.recentProgress}
     stats = RunStats()
-    for p in q.recentProgress:
-        n = int(p.numInputRows or 0)
-        stats.input_rows += n
-        if n > 0:
-            stats.batches.append(int(p.batchId))
+    for batch_id in sorted(seen):
+        stats.input_rows += seen[batch_id]
+        if seen[batch_id] > 0:
+            stats.batches.append(batch_id)
     return stats
 
 
@@ -148,4 +192,4 @@ def microbatch_sql(
         rows = prepare(batch) if prepare else batch
         run_template_on_batch(rows, batch_id, template, options, target, view_key)
 
-    return drain(stream.writeStream.foreachBatch(handle), checkpoint)
+    return drain(stream.writeStream.foreachBatch(handle), checkpoint, stream.sparkSession)

@@ -60,7 +60,7 @@ def test_drain_resumes_from_checkpoint(spark):
     spark.createDataFrame([(1, 1, "d")], SCHEMA).write.parquet(f"{inbox}/1")
 
     def run():
-        return drain(landing_stream(spark, inbox, schema).writeStream.format("parquet"), ws.path("chk"), path=ws.path("sink"))
+        return drain(landing_stream(spark, inbox, schema).writeStream.format("parquet"), ws.path("chk"), spark, path=ws.path("sink"))
 
     assert run().input_rows == 1
     assert run().input_rows == 0
@@ -153,3 +153,20 @@ def test_gold_stage_skips_consumed_versions(spark):
     assert got.count() == 3 and {r.business_unit for r in got.collect()} == {"BU"}
     assert first.source_count == 3
     assert run(first.extra["version"]).status == "SKIPPED"
+
+
+def test_drain_counts_every_batch(spark):
+    ws = Workspace(spark)
+    inbox = ws.path("inbox")
+    schema = spark.createDataFrame([], SCHEMA).schema
+    for i in range(5):
+        spark.createDataFrame([(i, i, "d"), (i, i + 1, "d")], SCHEMA).coalesce(1).write.parquet(f"{inbox}/{i}")
+    key = "spark.sql.streaming.numRecentProgressUpdates"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "2")
+    try:
+        stream = landing_stream(spark, inbox, schema, max_files_per_trigger=1)
+        stats = drain(stream.writeStream.format("parquet"), ws.path("chk"), spark, path=ws.path("sink"))
+    finally:
+        spark.conf.set(key, old)
+    assert stats.input_rows == 10 and len(stats.batches) == 5
