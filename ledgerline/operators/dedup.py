@@ -7,9 +7,9 @@ shuffle, so a hot duplicated row never reaches one reducer in bulk.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.columns import business_column_names
@@ -41,3 +41,23 @@ def dedup_counts_by_run(df: DataFrame, housekeeping: Iterable[str], run_column:
         F.sum("_n").cast("bigint").alias("input_rows"),
         F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),
     ).withColumn("duplicate_rows", F.col("input_rows") - F.col("distinct_rows"))
+
+
+def redelivered_by_file(df: DataFrame, housekeeping: Iterable[str], file_order: Sequence[str] = ("day", "source_file")) -> DataFrame:
+    """Per landing file: ``lines`` and ``redelivered_lines``, the lines whose
+    business payload already arrived in an earlier file (files ordered by
+    ``file_order``; copies within one file are not redeliveries).
+
+    Lines are first counted per (payload, file) with a partial aggregation, so
+    copies collapse before any shuffle; the window that finds each payload's
+    first file then sees one row per file that carried the payload.
+    """
+    business = business_column_names(df, housekeeping)
+    order = list(file_order)
+    per_file = df.groupBy(*[F.col(f"`{c}`") for c in business], *order).agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy(*[F.col(f"`{c}`") for c in business]).orderBy(*order)
+    marked = per_file.withColumn("_first", F.row_number().over(w) == 1)
+    return marked.groupBy(*order).agg(
+        F.sum("_n").cast("bigint").alias("lines"),
+        F.coalesce(F.sum(F.when(~F.col("_first"), F.col("_n"))), F.lit(0)).cast("bigint").alias("redelivered_lines"),
+    )

@@ -501,6 +501,13 @@ LEFT JOIN ok s ON s.source_table = c.bronze_table_name AND s.layer = 'silver'
 WHERE c.interface_active = 'Y' AND c.bronze_table_name IS NOT NULL
 """
 
+REDELIVERED_LINES_SQL = f"""
+WITH per_file AS (SELECT {LINE_COLUMNS}, day, source_file, count(*) AS n FROM copa_landing GROUP BY ALL),
+marked AS (SELECT *, row_number() OVER (PARTITION BY {LINE_COLUMNS} ORDER BY day, source_file) = 1 AS first FROM per_file)
+SELECT day, source_file, CAST(sum(n) AS BIGINT) AS lines, CAST(coalesce(sum(CASE WHEN NOT first THEN n END), 0) AS BIGINT) AS redelivered_lines
+FROM marked GROUP BY day, source_file
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "dq_select_rules": RULE_SET_CHECKS_SQL,
     "dq_valid_rows": VALID_LINES_SQL,
@@ -574,4 +581,5 @@ ORACLE_SQL: dict[str, str] = {
     "quarantine_by_day": QUARANTINE_BY_DAY_SQL,
     "feed_amount_gaps": FEED_AMOUNT_GAPS_SQL,
     "silver_freshness": SILVER_FRESHNESS_SQL,
+    "redelivered_lines_by_file": REDELIVERED_LINES_SQL,
 }

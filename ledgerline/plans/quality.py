@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import quality as q
 from ledgerline.operators.columns import add_fingerprint
-from ledgerline.operators.dedup import dedup_business_rows, dedup_counts_by_run
+from ledgerline.operators.dedup import dedup_business_rows, dedup_counts_by_run, redelivered_by_file
 from ledgerline.sources.tables import LANDING_COLUMNS, read_table
 from ledgerline.sources.workspace import Workspace
 
@@ -116,3 +116,9 @@ def quarantine_by_day(spark: SparkSession, tables_dir: str, dq_id: str = "1") ->
     """Per landing day and check label: quarantined lines and their share of
     the day's lines, to see when a rule started failing."""
     return q.failures_by_day(_annotated(spark, tables_dir, dq_id))
+
+
+def redelivered_lines_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing file: its lines and those re-delivering a payload that an
+    earlier file already carried."""
+    return redelivered_by_file(read_table(spark, tables_dir, "copa_landing"), LANDING_COLUMNS)
