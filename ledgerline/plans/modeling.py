@@ -25,6 +25,7 @@ def combine_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gold_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The gold actuals fact: combined feeds plus each customer's current version."""
     fact = m.combine_feeds(read_table(spark, tables_dir, "copa_landing"), read_table(spark, tables_dir, "bex_feed"))
     tagged = m.tag_current_version(fact, read_table(spark, tables_dir, "customer_versions"), "_customer_id")
     return tagged.select(*FACT_COLUMNS, F.col("_customer_id").alias("customer_id"), "cust_current_vrs")

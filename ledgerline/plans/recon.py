@@ -49,6 +49,7 @@ def recon_report(spark: SparkSession, tables_dir: str, process: str = PROCESS, a
 
 
 def reconciliation_rows(spark: SparkSession, tables_dir: str, process: str = PROCESS, as_of: str = AS_OF) -> DataFrame:
+    """Per active dataset: layer counts, the audit-missing flag and the status."""
     counts = layer_counts(spark, tables_dir, process)
     return counts.select(
         "dataset", F.lit(as_of).alias("date_time"), "source_count", "landing_count", "bronze_count", "silver_count", "audit_missing", r.recon_status(counts).alias("status")
