@@ -54,13 +54,17 @@ def parse_lineage(text: Column) -> Column:
 def rules_by_root(rules: DataFrame, label_a: str, label_b: str) -> DataFrame:
     """One row per root: the root and its applicable rules, highest id first.
 
-    Rules with a NULL second label never apply and are left out.
+    Rules with a NULL second label never apply and are left out, and so are
+    rules whose lineage text is present but not a list of quoted names (a NULL
+    lineage, by contrast, applies to the whole root).
     """
-    usable = rules.filter(F.col(label_b).isNotNull()).select(
+    nodes = parse_lineage(F.col("lineage"))
+    readable = F.col("lineage").isNull() | nodes.isNotNull()
+    usable = rules.filter(F.col(label_b).isNotNull() & readable).select(
         F.col("parent_node").alias("_root"),
         F.struct(
             F.col("id").alias("id"),
-            parse_lineage(F.col("lineage")).alias("nodes"),
+            nodes.alias("nodes"),
             F.col(label_a).alias("a"),
             F.col(label_b).alias("b"),
         ).alias("rule"),

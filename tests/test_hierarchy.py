@@ -85,3 +85,10 @@ def test_labels_without_broadcast_match(spark):
     small = sorted(h.classify_hierarchy(*args).collect(), key=lambda r: r.leaf_node)
     big = sorted(h.classify_hierarchy(*args, broadcast_max_rows=0).collect(), key=lambda r: r.leaf_node)
     assert small == big
+
+
+def test_unreadable_lineage_never_applies(spark):
+    hier, rules = frames(spark)
+    bad = spark.createDataFrame([(9, "BAD", "bad", "ALL", "not a list")], rules.schema)
+    out = h.classify_hierarchy(hier, rules.unionByName(bad), "segment", "sub_segment", "segment", "sub_segment", "ZZ9")
+    assert "BAD" not in {r.segment for r in out.collect()}
