@@ -148,11 +148,9 @@ class BatchTable:
         return self.spark.table(self.table).drop(BATCH_COLUMN)
 
     def rows_of_batches(self, batch_ids: list[int]) -> DataFrame:
-        return self.read_all().filter(F.col(BATCH_COLUMN).isin(*batch_ids)).drop(BATCH_COLUMN)
-
-    def read_all(self) -> DataFrame:
+        """Rows written by the given micro-batches (a partition filter)."""
         self.spark.catalog.refreshTable(self.table)
-        return self.spark.table(self.table)
+        return self.spark.table(self.table).filter(F.col(BATCH_COLUMN).isin(*batch_ids)).drop(BATCH_COLUMN)
 
 
 def run_template_on_batch(
