@@ -37,7 +37,8 @@ def dq_annotate(spark: SparkSession, tables_dir: str, dq_id: str = "1") -> DataF
 
 def dq_valid_rows(spark: SparkSession, tables_dir: str, dq_id: str = "1") -> DataFrame:
     """Landed lines passing every active rule."""
-    return q.valid_rows(_annotated(spark, tables_dir, dq_id))
+    rules = q.load_rules(read_table(spark, tables_dir, "dq_rules"), dq_id)
+    return q.passing_rows(read_table(spark, tables_dir, "copa_landing"), rules)
 
 
 def dq_quarantine(
@@ -68,11 +69,12 @@ def dq_summary(spark: SparkSession, tables_dir: str, dq_id: str = "1") -> DataFr
 
     One aggregation by business columns and status computes both figures.
     """
-    ann = _annotated(spark, tables_dir, dq_id)
-    per = ann.groupBy(*_business(ann), "dq_record_status").agg(F.count(F.lit(1)).alias("_n"))
+    rules = q.load_rules(read_table(spark, tables_dir, "dq_rules"), dq_id)
+    lines = read_table(spark, tables_dir, "copa_landing")
+    per = lines.groupBy(*_business(lines), q.failed_any(rules).alias("_bad")).agg(F.count(F.lit(1)).alias("_n"))
     agg = per.agg(
-        F.coalesce(F.sum(F.when(F.col("dq_record_status") == "invalid", F.col("_n"))), F.lit(0)).alias("_i"),
-        F.count_if(F.col("dq_record_status") == "valid").alias("_v"),
+        F.coalesce(F.sum(F.when(F.col("_bad"), F.col("_n"))), F.lit(0)).alias("_i"),
+        F.count_if(~F.col("_bad")).alias("_v"),
     )
     return agg.select(*q.summary(F.col("_v"), F.col("_i")))
 

@@ -123,3 +123,10 @@ def test_rule_builders_match_rule_rows(spark, lines):
     ann = q.annotate(lines, built)
     assert ann.filter("dq_record_status = 'invalid'").count() == 3
     assert [r.check for r in built] == ["`id` IS NULL", "`qty` < 1 OR `qty` > 10", "`amount` < 0"]
+
+
+def test_passing_rows_equal_valid_rows(spark, rules, lines):
+    picked = q.load_rules(rules, "1")
+    a = sorted(q.passing_rows(lines, picked).collect())
+    b = sorted(q.valid_rows(q.annotate(lines, picked)).collect())
+    assert a == b
