@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bound_by: DataFrame | None = None) -> DataFrame:
     """``broadcast(df)`` if it has at most ``max_rows`` rows, else ``df`` as is.
 
     The check runs a count limited to ``max_rows + 1`` rows, so it stops early
-    on large inputs.
+    on large inputs. ``bound_by`` names an input whose row count bounds
+    ``df``'s (the raw rows ``df`` aggregates); counting that instead avoids
+    computing the aggregate once for the check and again for the join.
     """
-    n = df.limit(max_rows + 1).count()
+    n = (bound_by if bound_by is not None else df).limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df

@@ -98,7 +98,7 @@ def classify_hierarchy(
         if t not in hier.columns:
             hier = hier.withColumn(t, F.lit(None).cast("string"))
     out_cols = hier.columns
-    by_root = bounded_broadcast(rules_by_root(rules, rule_a, rule_b), broadcast_max_rows)
+    by_root = bounded_broadcast(rules_by_root(rules, rule_a, rule_b), broadcast_max_rows, bound_by=rules)
     path = hierarchy_path(levels, skip_prefix)
     joined = hier.join(by_root, hier[f"`{root}`"] == by_root["_root"], "left")
     applying = F.filter(
@@ -122,14 +122,22 @@ def segment_leaves(labelled: DataFrame, segment: str, width: int, segment_col: s
     return rows.select(zero_fill(F.col(leaf_col), width).alias("leaf_key")).distinct()
 
 
-def filter_by_leaves(df: DataFrame, key: str, leaves: DataFrame, leaf_col: str = "leaf_key", broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def filter_by_leaves(
+    df: DataFrame,
+    key: str,
+    leaves: DataFrame,
+    leaf_col: str = "leaf_key",
+    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
+    bound_by: DataFrame | None = None,
+) -> DataFrame:
     """Rows whose ``key`` equals one of the leaves exactly (a semi join).
 
     The leaf list is broadcast after a size check, so the fact side is not
-    shuffled by its skewed key.
+    shuffled by its skewed key; ``bound_by`` (such as the hierarchy the leaves
+    come from) is counted for that check instead of the leaves themselves.
     """
     distinct = leaves.select(F.col(leaf_col).alias("_leaf")).filter(F.col("_leaf").isNotNull()).distinct()
-    return df.join(bounded_broadcast(distinct, broadcast_max_rows), df[f"`{key}`"] == F.col("_leaf"), "left_semi")
+    return df.join(bounded_broadcast(distinct, broadcast_max_rows, bound_by), df[f"`{key}`"] == F.col("_leaf"), "left_semi")
 
 
 def leaf_coverage(fact: DataFrame, key: str, labelled: DataFrame, label_a: str, label_b: str, leaf_col: str = "leaf_node") -> DataFrame:
@@ -139,7 +147,7 @@ def leaf_coverage(fact: DataFrame, key: str, labelled: DataFrame, label_a: str,
     leaves = labelled.filter(F.col(leaf_col).isNotNull()).groupBy(F.col(leaf_col).alias("_leaf")).agg(
         F.max(F.struct(F.col(label_a).alias("a"), F.col(label_b).alias("b"))).alias("_labels")
     )
-    joined = counts.join(bounded_broadcast(leaves), counts[key] == leaves["_leaf"], "left")
+    joined = counts.join(bounded_broadcast(leaves, bound_by=labelled), counts[key] == leaves["_leaf"], "left")
     return joined.select(
         F.col(key),
         F.col("row_count").cast("bigint"),

@@ -53,9 +53,10 @@ def segment_leaf_keys(spark: SparkSession, tables_dir: str, segment: str = "reta
 
 def filter_by_segment(spark: SparkSession, tables_dir: str, segment: str = "Retail", width: int = 1) -> DataFrame:
     """Landed lines whose profit center is a leaf of the segment."""
-    leaves = h.segment_leaves(classify_center_hierarchy(spark, tables_dir), segment, width)
+    hier = read_table(spark, tables_dir, "center_hier")
+    leaves = h.segment_leaves(classify_centers(hier, read_table(spark, tables_dir, "center_rules")), segment, width)
     lines = read_table(spark, tables_dir, "copa_landing")
-    return h.filter_by_leaves(lines.filter(F.col("profit_center") != UNASSIGNED), "profit_center", leaves)
+    return h.filter_by_leaves(lines.filter(F.col("profit_center") != UNASSIGNED), "profit_center", leaves, bound_by=hier)
 
 
 def hierarchy_leaf_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
