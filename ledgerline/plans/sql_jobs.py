@@ -66,7 +66,15 @@ def standalone_sql_job(
 ) -> DataFrame:
     """Run a templated script against the landed lines and audit the run."""
     ws = Workspace(spark)
-    opts = {"source_table_name": "copa_landing", "target_table_name": "fy_slice", "fiscal_year": 2024, **(options or {})}
+    opts = {
+        "source_table_name": "copa_landing",
+        "target_table_name": "fy_slice",
+        "fiscal_year": 2024,
+        "catalog_name": ws.database,
+        "job_id": job_id,
+        "run_id": run_id,
+        **(options or {}),
+    }
     start = utc_now()
     source = read_table(spark, tables_dir, "copa_landing")
     source.createOrReplaceTempView("copa_landing")
