@@ -23,3 +23,18 @@ def config_row(config: DataFrame, dataset_id: int) -> Row:
     if len(rows) != 1:
         raise KeyError(f"pipeline config has {len(rows)} rows with id {dataset_id}")
     return rows[0]
+
+
+def read_table_increment(spark: SparkSession, table: str) -> DataFrame:
+    """A catalog table read as a stream: each run (with its checkpoint) sees
+    only the rows appended since the previous run."""
+    return spark.readStream.table(table)
+
+
+def write_landing(df: DataFrame, path: str, partition_column: str | None = None) -> None:
+    """Append extracted rows to the landing area as Parquet, partitioned by the
+    dataset's partition column when it has one."""
+    writer = df.write.mode("append")
+    if partition_column:
+        writer = writer.partitionBy(partition_column)
+    writer.parquet(path)

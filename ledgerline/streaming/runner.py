@@ -91,6 +91,15 @@ def drain(
     return stats
 
 
+def stream_to_table(stream: DataFrame, table: str, checkpoint: str, mode: str = "append", path: str | None = None) -> RunStats:
+    """Drain a stream into a catalog table with a checkpoint (file sinks
+    support only ``append``); a restart without new input adds nothing."""
+    writer = stream.writeStream.format("parquet").outputMode(mode)
+    if path:
+        writer = writer.option("path", path)
+    return drain(writer, checkpoint, stream.sparkSession, to_table=table)
+
+
 class BatchTable:
     """A table written one micro-batch at a time, replay-safe.
 
