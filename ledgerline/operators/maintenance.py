@@ -11,6 +11,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerline.operators.scripts import run_sql_template
+
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Target rows whose key is not in the source, plus every source row.
@@ -38,6 +40,23 @@ def replace_table(spark: SparkSession, table: str, result: DataFrame, staging_pa
     return spark.table(table)
 
 
+def load_through_template(
+    spark: SparkSession,
+    result: DataFrame,
+    staging_path: str,
+    view: str,
+    script: str,
+    options: dict,
+) -> DataFrame:
+    """Stage ``result``, expose the staged rows as ``view`` and run a configured
+    SQL script (``$$name`` placeholders from ``options``) that loads them; returns
+    the script's last result. The staged files do not depend on the target, so
+    the script may overwrite a table the result was computed from."""
+    result.write.mode("overwrite").parquet(staging_path)
+    spark.read.parquet(staging_path).createOrReplaceTempView(view)
+    return run_sql_template(spark, script, options)
+
+
 def table_schema_rows(spark: SparkSession, table: str) -> DataFrame:
     """A table's schema as rows: ``ordinal`` (1-based), ``column_name``, ``data_type``."""
     fields = spark.table(table).schema.fields

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import hierarchy as h
 from ledgerline.operators.audit import audit_row, write_audit
-from ledgerline.operators.maintenance import replace_table
+from ledgerline.operators.maintenance import load_through_template, replace_table
 from ledgerline.sources.tables import read_table
 from ledgerline.sources.workspace import Workspace
 
@@ -85,14 +85,29 @@ def truncate_and_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return relabel_table(spark, ws, table, read_table(spark, tables_dir, "center_rules"))
 
 
+# Configured load of the labelled hierarchy: the staged result is the view
+# hierarchy_lineage_view and $$table_identifier names the hierarchy table.
+HIERARCHY_LOAD_SCRIPT = "INSERT OVERWRITE TABLE $$table_identifier SELECT * FROM hierarchy_lineage_view"
+
+
 def hierarchy_lineage_load(
-    spark: SparkSession, tables_dir: str, job_id: str = "job-h", run_id: str = "run-h", dataset_id: int = 601
+    spark: SparkSession,
+    tables_dir: str,
+    job_id: str = "job-h",
+    run_id: str = "run-h",
+    dataset_id: int = 601,
+    script: str = HIERARCHY_LOAD_SCRIPT,
 ) -> DataFrame:
-    """Label the profit-center hierarchy, reload its table and audit the load."""
+    """Label the profit-center hierarchy, reload its table through the
+    configured load script, and audit the load."""
     ws = Workspace(spark)
     start = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     table = load_hierarchy_table(spark, ws, read_table(spark, tables_dir, "center_hier"), "silver.center_hier")
-    loaded = relabel_table(spark, ws, table, read_table(spark, tables_dir, "center_rules"))
+    labelled = classify_centers(spark.table(table), read_table(spark, tables_dir, "center_rules"))
+    options = {"table_identifier": table, "catalog_name": ws.database, "job_id": job_id, "run_id": run_id}
+    load_through_template(spark, labelled, ws.path("staging", "center_hier"), "hierarchy_lineage_view", script, options)
+    spark.catalog.refreshTable(table)
+    loaded = spark.table(table)
     n = loaded.count()
     audit = audit_row(
         spark,

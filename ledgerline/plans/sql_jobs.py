@@ -14,29 +14,11 @@ from pyspark.sql import functions as F
 from ledgerline.functions.templates import fill_placeholders
 from ledgerline.operators.audit import audit_row, utc_now, write_audit
 from ledgerline.operators.maintenance import table_schema_rows
+from ledgerline.operators.scripts import run_sql_template
 from ledgerline.sources.tables import LANDING_COLUMNS, read_table
 from ledgerline.sources.workspace import Workspace
 
 
-def run_sql_template(spark: SparkSession, script: str, options: dict, args: dict | None = None) -> DataFrame:
-    """Fill the placeholders and run the statements; returns the last result."""
-    body = fill_placeholders(script, options).strip().rstrip(";")
-    return spark.sql(f"BEGIN\n{body};\nEND", args=args or None)
-
-
-def read_text(spark: SparkSession, path: str) -> str:
-    """A whole small text file (a SQL script) as one string."""
-    rows = spark.read.text(path, wholetext=True).collect()
-    if len(rows) != 1:
-        raise FileNotFoundError(path)
-    return rows[0][0]
-
-
-def run_sql_file(spark: SparkSession, path: str, options: dict, args: dict | None = None) -> DataFrame:
-    """Run a script file as ``run_sql_template`` does."""
-    return run_sql_template(spark, read_text(spark, path), options, args)
-
-
 USD_SCRIPT = (
     "CREATE OR REPLACE TEMPORARY VIEW $$target_table_name AS SELECT * FROM $$source_table_name WHERE currency = :ccy; "
     "SELECT company_code, count(*) AS row_count, sum(net_sales) AS net_sales FROM $$target_table_name GROUP BY company_code"

@@ -4,7 +4,7 @@ import pytest
 
 from ledgerline.functions.templates import UnknownPlaceholderError, fill_placeholders
 from ledgerline.operators import reconcile as r
-from ledgerline.plans.sql_jobs import run_sql_template
+from ledgerline.operators.scripts import run_sql_template
 
 CFG = "id int, process_name string, interface_active string, landing_target_file_nm string, source_table_name string, bronze_table_name string"
 AUDIT = "id bigint, process_name string, layer string, source_table string, start_time string, execution_status string, source_table_count string, target_table_count string"
