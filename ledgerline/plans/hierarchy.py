@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import hierarchy as h
-from ledgerline.operators.audit import audit_row, write_audit
+from ledgerline.operators.audit import audit_row, utc_now, write_audit
 from ledgerline.operators.maintenance import load_through_template, replace_table
 from ledgerline.sources.tables import read_table
 from ledgerline.sources.workspace import Workspace
@@ -101,7 +99,7 @@ def hierarchy_lineage_load(
     """Label the profit-center hierarchy, reload its table through the
     configured load script, and audit the load."""
     ws = Workspace(spark)
-    start = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    start = utc_now()
     table = load_hierarchy_table(spark, ws, read_table(spark, tables_dir, "center_hier"), "silver.center_hier")
     labelled = classify_centers(spark.table(table), read_table(spark, tables_dir, "center_rules"))
     options = {"table_identifier": table, "catalog_name": ws.database, "job_id": job_id, "run_id": run_id}

@@ -39,7 +39,10 @@ def test_distinct_key_counts_keep_null_parts(spark):
 
 def test_audit_times_are_utc(spark):
     start = utc_now()
-    row = audit_row(spark, control_table_id=1, layer="silver", source_table="a", target_table="b", status="SUCCEEDED",
-                    source_count=1, target_count=1, start=start).first()
+    audit = audit_row(spark, control_table_id=1, layer="silver", source_table="a", target_table="b", status="SUCCEEDED",
+                      source_count=1, target_count=1, start=start)
+    row = audit.first()
     assert row.start_time <= row.end_time
-    assert abs((row.end_time - dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).total_seconds()) < 120
+    assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
+    shown = audit.selectExpr("date_format(start_time, 'yyyy-MM-dd HH:mm') AS t").first().t
+    assert shown == start.strftime("%Y-%m-%d %H:%M")
