@@ -170,3 +170,24 @@ def test_drain_counts_every_batch(spark):
     finally:
         spark.conf.set(key, old)
     assert stats.input_rows == 10 and len(stats.batches) == 5
+
+
+def test_silver_dedup_across_batches_of_a_run(spark):
+    ws = Workspace(spark)
+    landing = ws.path("landing")
+    for i, rows in enumerate([[(1, 1, "d1"), (None, 2, "d1")], [(1, 1, "d2"), (2, 2, "d2")], [(None, 2, "d3"), (2, 2, "d3")]]):
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(f"{landing}/{i}")
+    shape = spark.createDataFrame([], SCHEMA)
+
+    def run(across, name):
+        silver = BatchTable(spark, ws.table(f"silver.{name}"), st.silver_rows(shape, ["day"], True, "j", "r"))
+        st.bronze_to_silver(
+            spark, landing_stream(spark, landing, shape.schema, max_files_per_trigger=1), [], silver, None,
+            ws.path("chk", name), ws.path("audit"), template="INSERT INTO $$target_table_name SELECT * FROM $$bronze_temp_table_name",
+            options={}, housekeeping=["day"], md5=True, dataset_id=1, source_table="b", target_table="s", job_id="j",
+            run_id="r", dedup_across_batches=across,
+        )
+        return sorted(((r.id, r.qty) for r in silver.read().collect()), key=str)
+
+    assert run(True, "across") == sorted([(None, 2), (1, 1), (2, 2)], key=str)
+    assert len(run(False, "within")) == 6
