@@ -84,3 +84,14 @@ def test_replace_table_reads_itself(spark):
         replace_table(spark, table, upsert(spark.table(table), incoming, ["id"]), ws.path("staging", str(i)))
     assert sorted((r.id, r.v) for r in spark.table(table).collect()) == [(1, "a"), (2, "B"), (3, "c")]
     assert spark.table(table).filter(F.col("id") == 2).count() == 1
+
+
+def test_landing_write_is_partitioned(spark):
+    from ledgerline.sources.tables import write_landing
+
+    ws = Workspace(spark)
+    df = spark.createDataFrame([(2023, "a"), (2024, "b"), (2024, "c")], "fisc_yr int, v string")
+    write_landing(df, ws.path("landing"), "fisc_yr")
+    back = spark.read.parquet(ws.path("landing"))
+    assert all("fisc_yr=" in f for f in back.inputFiles())
+    assert sorted((r.fisc_yr, r.v) for r in back.collect()) == [(2023, "a"), (2024, "b"), (2024, "c")]
