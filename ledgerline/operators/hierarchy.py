@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.joins import BROADCAST_MAX_ROWS, bounded_broadcast
+from ledgerline.functions.joins import BROADCAST_MAX_ROWS, bounded_broadcast, skew_safe_join
 from ledgerline.functions.text import normalise_node, zero_fill
 
 
@@ -98,9 +98,9 @@ def classify_hierarchy(
         if t not in hier.columns:
             hier = hier.withColumn(t, F.lit(None).cast("string"))
     out_cols = hier.columns
-    by_root = bounded_broadcast(rules_by_root(rules, rule_a, rule_b), broadcast_max_rows, bound_by=rules)
+    by_root = rules_by_root(rules, rule_a, rule_b)
     path = hierarchy_path(levels, skip_prefix)
-    joined = hier.join(by_root, hier[f"`{root}`"] == by_root["_root"], "left")
+    joined = skew_safe_join(hier, by_root, root, "_root", "left", broadcast_max_rows, bound_by=rules)
     applying = F.filter(
         F.coalesce(F.col("_rules"), F.array().cast(by_root.schema["_rules"].dataType)),
         lambda r: r["nodes"].isNull() | (F.size(F.array_except(r["nodes"], path)) == 0),
@@ -137,7 +137,7 @@ def filter_by_leaves(
     come from) is counted for that check instead of the leaves themselves.
     """
     distinct = leaves.select(F.col(leaf_col).alias("_leaf")).filter(F.col("_leaf").isNotNull()).distinct()
-    return df.join(bounded_broadcast(distinct, broadcast_max_rows, bound_by), df[f"`{key}`"] == F.col("_leaf"), "left_semi")
+    return skew_safe_join(df, distinct, key, "_leaf", "left_semi", broadcast_max_rows, bound_by=bound_by)
 
 
 def leaf_coverage(fact: DataFrame, key: str, labelled: DataFrame, label_a: str, label_b: str, leaf_col: str = "leaf_node") -> DataFrame:

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.joins import BROADCAST_MAX_ROWS, bounded_broadcast
+from ledgerline.functions.joins import BROADCAST_MAX_ROWS, skew_safe_join
 
 OPEN_END = _dt.date(9999, 12, 31)
 DOC_KEY = ("doc_num", "item_num", "fiscal_yr_period")
@@ -91,8 +91,7 @@ def current_versions(dim: DataFrame, key: str = "cust_id", flag: str = "curr_flg
 
 def tag_current_version(fact: DataFrame, dim: DataFrame, fact_key: str, out: str = "cust_current_vrs", broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Add the member's current dimension version (NULL when none)."""
-    cur = bounded_broadcast(current_versions(dim), broadcast_max_rows, bound_by=dim)
-    j = fact.join(cur, fact[fact_key] == cur["_member"], "left")
+    j = skew_safe_join(fact, current_versions(dim), fact_key, "_member", "left", broadcast_max_rows, bound_by=dim)
     return j.withColumn(out, F.col("_current").cast("int")).drop("_member", "_current")
 
 
@@ -123,7 +122,7 @@ def lookup_surrogate_keys(
             ).alias("_versions")
         )
     )
-    j = fact.join(bounded_broadcast(versions, broadcast_max_rows, bound_by=dim), fact[fact_key] == F.col("_member"), "left")
+    j = skew_safe_join(fact, versions, fact_key, "_member", "left", broadcast_max_rows, bound_by=dim)
     valid = F.filter(F.col("_versions"), lambda x: (x.s <= F.col(at)) & (F.col(at) <= x.e))
     hit = F.try_element_at(valid, F.lit(1))
     return j.withColumn("_hit", hit).withColumns(

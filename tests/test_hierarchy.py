@@ -92,3 +92,15 @@ def test_unreadable_lineage_never_applies(spark):
     bad = spark.createDataFrame([(9, "BAD", "bad", "ALL", "not a list")], rules.schema)
     out = h.classify_hierarchy(hier, rules.unionByName(bad), "segment", "sub_segment", "segment", "sub_segment", "ZZ9")
     assert "BAD" not in {r.segment for r in out.collect()}
+
+
+def test_salted_join_keeps_every_row(spark):
+    from ledgerline.functions.joins import heavy_keys, salted_join
+
+    left = spark.createDataFrame([("h", i) for i in range(200)] + [(f"k{i}", i) for i in range(20)] + [(None, 1)], "k string, v int")
+    right = spark.createDataFrame([("h", "H"), ("k1", "K1")], "rk string, label string")
+    assert heavy_keys(left, "k", 8) == ["h"]
+    for how in ("left", "inner", "left_semi"):
+        plain = sorted(left.join(right, left["k"] == right["rk"], how).collect(), key=str)
+        salted = sorted(salted_join(left, right, "k", "rk", how, 8).collect(), key=str)
+        assert plain == salted

@@ -159,4 +159,5 @@ def test_lookup_shuffle_fallback_matches_broadcast(spark):
     big = sorted(tuple(r[c] for c in cols) for r in m.lookup_surrogate_keys(fact, dim, broadcast_max_rows=0).collect())
     assert small == big and len(small) == 360
     plan = m.lookup_surrogate_keys(fact, dim, broadcast_max_rows=0)._jdf.queryExecution().executedPlan().toString()
-    assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan or "BroadcastHashJoin" in plan
+    # Above the broadcast bound the hot customer's rows are spread over salt buckets.
+    assert "_lsalt" in plan and "_rsalt" in plan
