@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.llm.tables import column
-from ledgerline.llm.words import NOT_ALPHANUMERIC, flat_words
+from ledgerline.llm.words import NOT_ALPHANUMERIC, flat_words, small_batches
 
 WINDOW = 10
 BLOCK_BYTES = 16 << 20
@@ -182,7 +182,7 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, text: str = "text", wi
         shared = docs.sparkSession.sparkContext.broadcast(phrases_of([tuple(r) for r in chosen.collect()], window))
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared, again=block > 0) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in small_batches(batches, text):
                 part = {name: batch.column(i) for i, name in enumerate(batch.schema.names)}
                 new = _find(part[text], [part[n] for n in names] if again else None, shared.value, reach)
                 yield pa.RecordBatch.from_arrays([*[part[f.name] for f in rest], *new], [*[f.name for f in rest], *names])

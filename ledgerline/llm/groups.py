@@ -8,6 +8,13 @@ from pyspark.sql import functions as F
 LANES = 64
 
 
+def with_lookup(df: DataFrame, keys: list[str], lookup: DataFrame, spread: Column, lanes: int = LANES) -> DataFrame:
+    """``df`` left-joined to ``lookup`` (one row for each key), with the rows of a key dealt to ``lanes`` tasks by a hash of ``spread``."""
+    dealt = df.withColumn("_lane", F.pmod(F.xxhash64(spread), F.lit(lanes)))
+    found = dealt.select(*keys, "_lane").distinct().join(lookup, keys)
+    return dealt.join(found, [*keys, "_lane"], "left").drop("_lane")
+
+
 def with_group_first(df: DataFrame, keys: list[str], order: Column, first: str, lanes: int = LANES) -> DataFrame:
     """``df`` plus ``first``: the least ``order`` of all rows equal in ``keys``,
     or null where the row is alone in its group or a key is null.

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import decontamination, line_dedup, quality_rules, sentencepiece_codec, sharding, token_counts, warc
+from ledgerline.llm import decontamination, jaccard_join, line_dedup, quality_rules, sentencepiece_codec, sharding, token_counts, warc
 from ledgerline.llm.tables import corpus_table
 
 BYTE_BPE = "byte_bpe_50k.json"
@@ -97,3 +97,8 @@ def encode_and_decode(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     encoded = sentencepiece_codec.encode_documents(corpus_table(spark, tables_dir, "documents", "doc_id", "text"), model)
     decoded = sentencepiece_codec.decode_documents(encoded, model)
     return decoded.select("doc_id", "n_ids", F.col("decoded").eqNullSafe(F.col("text")).alias("lossless"), "ids")
+
+
+def link_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's number of shingles and the component of near duplicates it belongs to."""
+    return jaccard_join.near_duplicates(corpus_table(spark, tables_dir, "documents", "doc_id", "text"))

@@ -34,6 +34,7 @@ from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
 
 from ledgerline.llm.tables import column
+from ledgerline.llm.words import small_batches
 
 MARKER = "▁"
 PARITY_TEXTS = 200
@@ -166,7 +167,7 @@ def _map_column(df: DataFrame, source: str, model: bytes, added: dict[str, T.Dat
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ.setdefault("RAYON_NUM_THREADS", str(THREADS))
         codec = shared_codec(model)
-        for batch in batches:
+        for batch in small_batches(batches, source) if df.schema[source].dataType == T.StringType() else batches:
             new = compute(codec, batch.column(batch.schema.get_field_index(source)).cast(batch.schema.field(source).type))
             yield pa.RecordBatch.from_arrays([*[batch.column(batch.schema.get_field_index(f.name)) for f in rest], *new], [*[f.name for f in rest], *added])
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -11,6 +13,21 @@ WHITE_SPACE = r"[\x20\x09-\x0D]+"
 NOT_ALPHANUMERIC = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
+SLICE_BYTES = 8 << 20
+
+
+def small_batches(batches: Iterator[pa.RecordBatch], text: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``most`` bytes of text, to bound a worker's memory; a longer text comes alone."""
+    for batch in batches:
+        size = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(batch.column(batch.schema.get_field_index(text))), 0), np.int64))
+        start = 0
+        while start < batch.num_rows:
+            before = size[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(size, before + most, side="right")))
+            yield batch.slice(start, end - start)
+            start = end
+
+
 def flat_words(texts: pa.Array, between: str = WHITE_SPACE, lower: bool = True) -> tuple[pa.Array, np.ndarray]:
     """All words in order, and the number of words of each text (0 for null)."""
     split = pc.split_pattern_regex(pc.ascii_lower(texts) if lower else texts, between)
