@@ -13,8 +13,8 @@ a link:
    sets together, and cut into blocks of bounded size. A row visits another
    block only if they share one of the row's first shingles: two linked sets
    cannot differ in all of these. Frequent shingles come last in that order.
-4. Each block multiplies its rows and visitors, row by row. Rows that already
-   hang together need no more products among themselves.
+4. Each block multiplies its rows and visitors, row by row, starting from a
+   row's rarest columns. Rows that already hang together are not compared again.
 
 The result needs the links' connected components only, so a block returns one
 row for each linked document, however many pairs there are.
@@ -46,10 +46,10 @@ from ledgerline.llm.words import flat_words, small_batches, word_hashes
 SHINGLE = 5
 PERCENT = 75
 HASH_BITS = 50
-BLOCK_SHINGLES = 2_000_000
+BLOCK_SHINGLES = 4_000_000
 FREQUENT_FROM = 8
 MOST_FREQUENT = 1_000_000
-COMPACT_EVERY = 64
+FEW = 30
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -73,7 +73,8 @@ def shingle_sets(texts: pa.Array, width: int = SHINGLE) -> tuple[np.ndarray, np.
     for k in range(width):
         run = _mix(run + np.where(left > k, padded[k : k + len(hashes)], np.uint64(k)))
     keep = (left >= width) | first
-    keys = np.unique((owner[keep] << np.uint64(HASH_BITS)) | (run[keep] >> np.uint64(64 - HASH_BITS)))
+    keys = np.sort((owner[keep] << np.uint64(HASH_BITS)) | (run[keep] >> np.uint64(64 - HASH_BITS)))
+    keys = keys[np.r_[True, keys[1:] != keys[:-1]]] if len(keys) else keys
     sizes = np.bincount((keys >> np.uint64(HASH_BITS)).astype(np.int64), minlength=len(counts))
     return keys & np.uint64((1 << HASH_BITS) - 1), sizes
 
@@ -169,61 +170,50 @@ def shared_columns(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(lambda b: _column_blocks(b, "text", bits), blocks).groupBy("block").applyInArrow(_count_shared, result)
 
 
-def multiply(names: np.ndarray, sizes: np.ndarray, lists: list[np.ndarray], visitor: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each row's group after linking all rows of a block, and whether it has a link.
+def multiply(sizes: np.ndarray, lists: list[np.ndarray], visitor: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's group after linking the rows of a block, and whether it has a link.
 
-    A pair needs a resident on at least one side: visitors meet in their own blocks.
+    A row's partners must share one of its rarest columns, so only those are
+    looked up, and only partners that do not hang together with it yet are
+    compared. Visitors meet each other in their own blocks, not here.
     """
-    n = len(names)
-    group = np.arange(n)
-    entries = np.array([len(x) for x in lists], np.int64)
-    row = np.repeat(np.arange(n), entries)
-    order = np.argsort(np.concatenate(lists) if n else np.zeros(0, np.int64), kind="stable")
-    values = np.concatenate(lists)[order] if n else np.zeros(0, np.int64)
-    row = row[order]
-    column_of = np.cumsum(np.r_[False, values[1:] != values[:-1]]) if len(values) else np.zeros(0, np.int64)
-    done = np.zeros(n, bool)
-    next_compact = 1
-
-    def compact() -> tuple:
-        """Only columns where different groups still meet, and only rows that are not done."""
-        nonlocal row, column_of
-        open_row = ~done[row]
-        row, column_of = row[open_row], column_of[open_row]
-        if len(row):
-            start = np.flatnonzero(np.r_[True, column_of[1:] != column_of[:-1]])
-            length = np.diff(np.r_[start, len(row)])
-            mixed = np.repeat(np.minimum.reduceat(group[row], start) != np.maximum.reduceat(group[row], start), length)
-            row, column_of = row[mixed], column_of[mixed]
-        start = np.flatnonzero(np.r_[True, column_of[1:] != column_of[:-1]]) if len(row) else np.zeros(0, np.int64)
-        length = np.diff(np.r_[start, len(row)])
-        run = np.repeat(np.arange(len(start)), length)
-        by_row = np.argsort(row, kind="stable")
-        return start, length, run[by_row], np.r_[0, np.cumsum(np.bincount(row, minlength=n))]
-
-    # Overlaps count all shared columns, so dropped columns are added back from the rows' lists when a pair is close.
-    start, length, runs, bounds = compact()
-    full_start, full_length, full_runs, full_bounds, full_row = start, length, runs, bounds, row
-    linked = np.zeros(n, bool)
-    # Visitors first: their pairs with residents are the fewest.
-    for step, x in enumerate(np.argsort(~visitor, kind="stable")):
-        if step == next_compact or (step and step % COMPACT_EVERY == 0):
-            next_compact *= 2
-            start, length, runs, bounds = compact()
-        if bounds[x] < bounds[x + 1]:
-            own = full_runs[full_bounds[x] : full_bounds[x + 1]]
-            take = full_length[own]
-            at = np.repeat(full_start[own] - (np.cumsum(take) - take), take) + np.arange(take.sum())
-            overlap = np.bincount(full_row[at], minlength=n)
-            close = (100 * overlap >= percent * (sizes + sizes[x] - overlap)) & (overlap > 0) & ~(visitor & visitor[x])
-            close[x] = False
-            if close.any():
-                linked[x] = True
-                linked |= close
-                groups = np.unique(np.r_[group[x], group[close]])
-                if len(groups) > 1:
-                    group[np.isin(group, groups)] = groups[0]
-        done[x] = True
+    n = len(sizes)
+    group, linked = np.arange(n), np.zeros(n, bool)
+    if n < 2:
+        return group, linked
+    entry = np.concatenate(lists)
+    row = np.repeat(np.arange(n), [len(x) for x in lists])
+    order = np.argsort(entry, kind="stable")
+    row, entry = row[order], entry[order]
+    start = np.flatnonzero(np.r_[True, entry[1:] != entry[:-1]])
+    length = np.diff(np.r_[start, len(entry)])
+    column_of = np.repeat(np.arange(len(start)), length)
+    by_row = np.lexsort((length[column_of], row))
+    columns = column_of[by_row]
+    bounds = np.searchsorted(row[by_row], np.arange(n + 1))
+    first = sizes - at_least(sizes, percent) + 1
+
+    def rows_of(chosen: np.ndarray) -> np.ndarray:
+        take = length[chosen]
+        return row[np.repeat(start[chosen] - (np.cumsum(take) - take), take) + np.arange(take.sum())]
+
+    for x in range(n):
+        own = columns[bounds[x] : bounds[x + 1]]
+        rarest = own[: first[x]]
+        near = np.unique(rows_of(rarest[length[rarest] > 1]))
+        near = near[(group[near] != group[x]) & (100 * np.minimum(sizes[near], sizes[x]) >= percent * np.maximum(sizes[near], sizes[x]))]
+        if visitor[x]:
+            near = near[~visitor[near]]
+        if not len(near):
+            continue
+        if len(near) <= FEW:
+            overlap = np.array([np.count_nonzero(lists[x][np.minimum(np.searchsorted(lists[x], lists[y]), len(lists[x]) - 1)] == lists[y]) for y in near])
+        else:
+            overlap = np.bincount(rows_of(own), minlength=n)[near]
+        close = near[100 * overlap >= percent * (sizes[near] + sizes[x] - overlap)]
+        if len(close):
+            linked[x] = linked[close] = True
+            group[np.isin(group, group[close])] = group[x]
     return group, linked
 
 
@@ -234,7 +224,7 @@ def _link_block(table: pa.Table, percent: int) -> pa.Table:
     table = table.take(pa.array(once))
     names, sizes = names[once], np.array(table["size"], np.int64)
     lists = [np.array(x.values, np.int64) for x in table["shingles"]]
-    group, linked = multiply(names, sizes, lists, np.array(table["visits"], bool), percent)
+    group, linked = multiply(sizes, lists, np.array(table["visits"], bool), percent)
     return pa.table([pa.array(names[linked]), pa.array(names[group[linked]])], ["u", "v"])
 
 
@@ -248,22 +238,27 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _visits(rows: DataFrame, percent: int) -> DataFrame:
     """``name, block``: the other blocks that each row has to visit."""
-    counted = rows.select(F.explode("shingles").alias("s")).groupBy("s").count().filter(F.col("count") >= FREQUENT_FROM)
-    often = np.sort(np.array([r.s for r in counted.orderBy(F.desc("count")).limit(MOST_FREQUENT).collect()], np.int64))
+    def common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values, n = np.unique_counts(np.array(batch.column(0).flatten(), np.int64))
+            yield pa.RecordBatch.from_arrays([pa.array(values[n >= FREQUENT_FROM // 2]), pa.array(n[n >= FREQUENT_FROM // 2])], ["s", "n"])
+
+    # Any order finds every link; an order with the frequent shingles last makes few needless visits.
+    counted = rows.select("shingles").mapInArrow(common, "s long, n long").groupBy("s").agg(F.sum("n").alias("n")).filter(F.col("n") >= FREQUENT_FROM)
+    often = np.sort(np.array([r.s for r in counted.orderBy(F.desc("n"), "s").limit(MOST_FREQUENT).collect()], np.int64))
     shared = rows.sparkSession.sparkContext.broadcast(often)
 
     def first_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, blocks, sizes, found = [], [], [], []
-            for name, block, size, values in zip(*[batch.column(i) for i in range(4)], strict=True):
-                own = np.array(values.values, np.int64)
-                own = own[np.argsort(np.isin(own, shared.value, kind="sort"), kind="stable")]
-                found.append(own[: len(own) - at_least(len(own), percent) + 1])
-                names.append(name.as_py())
-                blocks.append(block.as_py())
-                sizes.append(len(found[-1]))
-            each = [pa.array(np.repeat(np.array(x, np.int64), sizes)) for x in (names, blocks)]
-            yield pa.RecordBatch.from_arrays([*each, pa.array(np.concatenate(found))], ["name", "block", "s"])
+            names, blocks, sizes = (np.array(batch.column(i), np.int64) for i in range(3))
+            values = np.array(batch.column(3).flatten(), np.int64)
+            row = np.repeat(np.arange(len(sizes)), sizes)
+            place = np.minimum(np.searchsorted(shared.value, values), max(0, len(shared.value) - 1))
+            late = shared.value[place] == values if len(shared.value) else np.zeros(len(values), bool)
+            order = np.lexsort((values, late, row))
+            rank = np.arange(len(values)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            chosen = rank < np.repeat(sizes - at_least(sizes, percent) + 1, sizes)
+            yield pa.RecordBatch.from_arrays([pa.array(names[row[chosen]]), pa.array(blocks[row[chosen]]), pa.array(values[order][chosen])], ["name", "block", "s"])
 
     first = rows.select("name", "block", "size", "shingles").mapInArrow(first_shingles, "name long, block long, s long")
     first = stored(first, "first-shingles")

@@ -11,13 +11,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import decontamination, jaccard_join, line_dedup, quality_rules, sentencepiece_codec, sharding, token_counts, warc
+from ledgerline.llm import decontamination, jaccard_join, language_id, line_dedup, quality_rules, sentencepiece_codec, sharding, token_counts, toxicity, warc
+from ledgerline.llm.labelled import bucket, labelled_sample
 from ledgerline.llm.tables import corpus_table
 
 BYTE_BPE = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 TOKEN_LIMIT = 512
 N_SHARDS = 24
+TOXIC_FROM = 0.7
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -102,3 +104,22 @@ def encode_and_decode(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
 def link_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's number of shingles and the component of near duplicates it belongs to."""
     return jaccard_join.near_duplicates(corpus_table(spark, tables_dir, "documents", "doc_id", "text"))
+
+
+def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's language. The fold of documents with crc32(doc_id) mod 4 = 2 is held out from fitting."""
+    docs = corpus_table(spark, tables_dir, "documents", "doc_id", "text", "lang")
+    held_out = bucket(F.col("doc_id"), 4) == 2
+    sample = labelled_sample(docs.filter(~held_out).withColumnRenamed("lang", "label"), language_id.DOCS_PER_LANGUAGE)
+    found = language_id.identify(docs.select("doc_id", "text"), language_id.fit(sample))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's toxicity score. The fold of documents with crc32(doc_id) mod 3 = 1 is held out from fitting."""
+    docs = corpus_table(spark, tables_dir, "documents", "doc_id", "text")
+    held_out = bucket(F.col("doc_id"), 3) == 1
+    labels = corpus_table(spark, tables_dir, "labels", "doc_id", "toxic").filter(~held_out).withColumnRenamed("toxic", "label")
+    model = toxicity.fit(labelled_sample(docs.join(labels, "doc_id"), toxicity.DOCS_PER_LABEL))
+    found = toxicity.score_documents(docs, model)
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"), "distance")

@@ -164,10 +164,12 @@ def _map_column(df: DataFrame, source: str, model: bytes, added: dict[str, T.Dat
     rest = [f for f in df.schema.fields if f.name not in added]
     schema = T.StructType([*rest, *[T.StructField(n, t) for n, t in added.items()]])
 
+    of_text = df.schema[source].dataType == T.StringType()
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ.setdefault("RAYON_NUM_THREADS", str(THREADS))
         codec = shared_codec(model)
-        for batch in small_batches(batches, source) if df.schema[source].dataType == T.StringType() else batches:
+        for batch in small_batches(batches, source) if of_text else batches:
             new = compute(codec, batch.column(batch.schema.get_field_index(source)).cast(batch.schema.field(source).type))
             yield pa.RecordBatch.from_arrays([*[batch.column(batch.schema.get_field_index(f.name)) for f in rest], *new], [*[f.name for f in rest], *added])
 

@@ -24,7 +24,8 @@ def small_batches(batches: Iterator[pa.RecordBatch], text: str, most: int = SLIC
         while start < batch.num_rows:
             before = size[start - 1] if start else 0
             end = max(start + 1, int(np.searchsorted(size, before + most, side="right")))
-            yield batch.slice(start, end - start)
+            # Copied, since some of Arrow's text functions misread slices that start inside a buffer.
+            yield batch if end - start == batch.num_rows else batch.take(pa.array(np.arange(start, end)))
             start = end
 
 
