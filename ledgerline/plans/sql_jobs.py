@@ -62,18 +62,17 @@ def standalone_sql_job(
     source.createOrReplaceTempView("copa_landing")
     try:
         result = run_sql_template(spark, script, opts)
+        n_source, n_result = source.count(), result.count()
     except Exception as exc:
         write_audit(
             audit_row(spark, control_table_id=dataset_id, layer="sql", source_table=opts["source_table_name"], target_table=opts["target_table_name"],
-                      status="FAILED", source_count=None, target_count=None, start=start, error=str(exc)[:4000], job_id=job_id, run_id=run_id),
+                      status="FAILED", source_count=None, target_count=None, start=start, error=str(exc), job_id=job_id, run_id=run_id),
             ws.path("audit"),
         )
         raise
-    counts = source.agg(F.count(F.lit(1)).alias("n")).first()
-    out_rows = result.agg(F.sum("row_count").alias("n")).first()
     write_audit(
         audit_row(spark, control_table_id=dataset_id, layer="sql", source_table=opts["source_table_name"], target_table=opts["target_table_name"],
-                  status="SUCCEEDED", source_count=counts["n"], target_count=out_rows["n"], start=start, job_id=job_id, run_id=run_id),
+                  status="SUCCEEDED", source_count=n_source, target_count=n_result, start=start, job_id=job_id, run_id=run_id),
         ws.path("audit"),
     )
     return result

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
 
-from ledgerline.functions.templates import fill_placeholders
+from ledgerline.operators.scripts import run_sql_template
 
 BATCH_COLUMN = "batch_id"
 
@@ -62,7 +62,7 @@ def drain(
     spark: SparkSession,
     to_table: str | None = None,
     path: str | None = None,
-    report_timeout: float = 120.0,
+    report_timeout: float = 600.0,
 ) -> RunStats:
     """Start the stream with ``availableNow``, wait until the available input
     is processed, and report the batches and rows of this run."""
@@ -77,12 +77,11 @@ def drain(
         q.awaitTermination()
         run = str(q.runId)
         with listener.cond:
-            listener.cond.wait_for(lambda: run in listener.finished, timeout=report_timeout)
+            if not listener.cond.wait_for(lambda: run in listener.finished, timeout=report_timeout):
+                raise TimeoutError(f"no final progress report of stream run {run} within {report_timeout:.0f} s; its counts would be partial")
             seen = dict(listener.rows.get(run, {}))
     finally:
         spark.streams.removeListener(listener)
-    if not seen:
-        seen = {int(p.batchId): int(p.numInputRows or 0) for p in q.recentProgress}
     stats = RunStats()
     for batch_id in sorted(seen):
         stats.input_rows += seen[batch_id]
@@ -156,6 +155,11 @@ class BatchTable:
         self.spark.catalog.refreshTable(self.table)
         return self.spark.table(self.table).drop(BATCH_COLUMN)
 
+    def rows_of_others(self, session: SparkSession, batch_id: int) -> DataFrame:
+        """All rows but those of one micro-batch."""
+        session.catalog.refreshTable(self.table)
+        return session.table(self.table).filter(F.col(BATCH_COLUMN) != int(batch_id)).drop(BATCH_COLUMN)
+
     def rows_of_batches(self, batch_ids: list[int]) -> DataFrame:
         """Rows written by the given micro-batches (a partition filter)."""
         self.spark.catalog.refreshTable(self.table)
@@ -172,16 +176,23 @@ def run_template_on_batch(
     target_key: str = "target_table_name",
 ) -> None:
     """Expose the batch as a view in the batch's own session and run the SQL
-    template with the target bound to the batch's own partition."""
+    script's statements with the target bound to the batch's own partition.
+
+    ``$$existing_table_name`` names the target's rows without this batch's, so a
+    script can look up what is already there and a replay finds the same.
+    """
     session = batch.sparkSession
     view = f"{view_key}_{int(batch_id)}"
     batch.createOrReplaceTempView(view)
+    existing = f"existing_{view}"
     name = target.open_batch(session, batch_id)
+    target.rows_of_others(session, batch_id).createOrReplaceTempView(existing)
     try:
-        session.sql(fill_placeholders(template, {**options, view_key: view, target_key: name}))
+        run_sql_template(session, template, {**options, view_key: view, target_key: name, "existing_table_name": existing})
     finally:
         target.close_batch(session, batch_id)
         session.catalog.dropTempView(view)
+        session.catalog.dropTempView(existing)
 
 
 def microbatch_sql(

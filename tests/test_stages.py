@@ -5,10 +5,11 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from ledgerline.operators import quality as q
-from ledgerline.sources.files import landing_stream
+from ledgerline.plans import stages
+from ledgerline.sources.files import landing_stream, table_stream
 from ledgerline.sources.workspace import Workspace
 from ledgerline.streaming import stages as st
-from ledgerline.streaming.runner import BatchTable, drain
+from ledgerline.streaming.runner import BatchTable, drain, microbatch_sql
 
 SCHEMA = "id int, qty int, day string"
 
@@ -179,15 +180,54 @@ def test_silver_dedup_across_batches_of_a_run(spark):
         spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(f"{landing}/{i}")
     shape = spark.createDataFrame([], SCHEMA)
 
-    def run(across, name):
+    def run(files, name):
         silver = BatchTable(spark, ws.table(f"silver.{name}"), st.silver_rows(shape, ["day"], True, "j", "r"))
         st.bronze_to_silver(
-            spark, landing_stream(spark, landing, shape.schema, max_files_per_trigger=1), [], silver, None,
+            spark, landing_stream(spark, landing, shape.schema, max_files_per_trigger=files), [], silver, None,
             ws.path("chk", name), ws.path("audit"), template="INSERT INTO $$target_table_name SELECT * FROM $$bronze_temp_table_name",
             options={}, housekeeping=["day"], md5=True, dataset_id=1, source_table="b", target_table="s", job_id="j",
-            run_id="r", dedup_across_batches=across,
+            run_id="r",
         )
         return sorted(((r.id, r.qty) for r in silver.read().collect()), key=str)
 
-    assert run(True, "across") == sorted([(None, 2), (1, 1), (2, 2)], key=str)
-    assert len(run(False, "within")) == 6
+    want = sorted([(None, 2), (1, 1), (2, 2)], key=str)
+    assert run(None, "one_batch") == want
+    assert run(1, "many_batches") == want
+    assert run(2, "two_files_a_batch") == want
+
+
+def test_table_stream_reads_files_and_folders(spark, sf0001):
+    ws = Workspace(spark)
+    lines = spark.read.parquet(f"{sf0001}/bex_feed.parquet")
+    lines.repartition(3).write.parquet(ws.path("plain", "bex_feed.parquet"))
+    lines.write.partitionBy("fisc_yr").parquet(ws.path("split", "bex_feed.parquet"))
+    for i, folder in enumerate([sf0001, ws.path("plain"), ws.path("split")]):
+        sink = ws.path("sink", str(i))
+        stats = drain(table_stream(spark, folder, "bex_feed").writeStream.format("parquet"), ws.path("sink-chk", str(i)), spark, path=sink)
+        assert stats.input_rows == lines.count()
+        assert spark.read.parquet(sink).select(lines.columns).exceptAll(lines).count() == 0
+
+
+def test_script_of_several_statements_looks_up_its_target(spark):
+    ws = Workspace(spark)
+    landing = ws.path("landing")
+    for i, rows in enumerate([[(1, 1, "d1"), (2, 2, "d1")], [(1, 9, "d2"), (3, 3, "d2")]]):
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(f"{landing}/{i}")
+    shape = spark.createDataFrame([], SCHEMA)
+    target = BatchTable(spark, ws.table("gold.members"), shape)
+    script = """
+        INSERT INTO $$target_table_name SELECT * FROM $$bronze_temp_table_name b WHERE b.id NOT IN (SELECT id FROM $$existing_table_name);
+        INSERT INTO $$target_table_name SELECT -id, qty, day FROM $$bronze_temp_table_name WHERE id = 3"""
+    for checkpoint in ("first", "replay"):
+        microbatch_sql(landing_stream(spark, landing, shape.schema, max_files_per_trigger=1), script, {}, target, ws.path("chk", checkpoint))
+        assert sorted(r.id for r in target.read().collect()) == [-3, 1, 2, 3]
+
+
+def test_extract_accepts_an_empty_increment(spark, sf0001):
+    ws = Workspace(spark)
+    for name in ("pipeline_config", "copa_landing"):
+        table = spark.read.parquet(f"{sf0001}/{name}.parquet")
+        if name == "pipeline_config":
+            table = table.withColumn("source_delta_val", F.lit("2999-01-01"))
+        table.write.parquet(ws.path("tables", f"{name}.parquet"))
+    assert stages.extract_to_landing(spark, ws.path("tables")).count() == 0
