@@ -108,10 +108,10 @@ def link_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's language. The fold of documents with crc32(doc_id) mod 4 = 2 is held out from fitting."""
-    docs = corpus_table(spark, tables_dir, "documents", "doc_id", "text", "lang")
+    docs = corpus_table(spark, tables_dir, "documents", "doc_id", "text")
     held_out = bucket(F.col("doc_id"), 4) == 2
-    sample = labelled_sample(docs.filter(~held_out).withColumnRenamed("lang", "label"), language_id.DOCS_PER_LANGUAGE)
-    found = language_id.identify(docs.select("doc_id", "text"), language_id.fit(sample))
+    labels = corpus_table(spark, tables_dir, "documents", "doc_id", "lang").filter(~held_out).withColumnRenamed("lang", "label")
+    found = language_id.identify(docs, language_id.fit(labelled_sample(docs, labels, language_id.DOCS_PER_LANGUAGE)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
@@ -120,6 +120,6 @@ def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = corpus_table(spark, tables_dir, "documents", "doc_id", "text")
     held_out = bucket(F.col("doc_id"), 3) == 1
     labels = corpus_table(spark, tables_dir, "labels", "doc_id", "toxic").filter(~held_out).withColumnRenamed("toxic", "label")
-    model = toxicity.fit(labelled_sample(docs.join(labels, "doc_id"), toxicity.DOCS_PER_LABEL))
+    model = toxicity.fit(labelled_sample(docs, labels, toxicity.DOCS_PER_LABEL))
     found = toxicity.score_documents(docs, model)
     return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"), "distance")

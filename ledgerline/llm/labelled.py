@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SAMPLE_BYTES = 65_536
+MOST_LABELS = 100
+GRAIN = 1_000_000_000
 
 
 def bucket(doc_id: Column, n: int) -> Column:
@@ -13,11 +15,25 @@ def bucket(doc_id: Column, n: int) -> Column:
     return F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(n))
 
 
-def labelled_sample(docs: DataFrame, per_label: int) -> list:
-    """At most ``per_label`` (text, label) rows for each label, chosen by a hash of the id.
+def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> list[tuple]:
+    """At most ``per_label`` (text, label) pairs for each of the ``MOST_LABELS`` commonest labels.
 
-    ``docs`` has doc_id, text and label. Texts over ``SAMPLE_BYTES`` are not used for fitting.
+    ``docs`` has doc_id and text, ``labels`` doc_id and label. The ids are drawn
+    first, by a hash, so that only the texts of the sample are moved. Texts over
+    ``SAMPLE_BYTES`` are not used for fitting.
     """
-    usable = docs.filter(F.col("text").isNotNull() & F.col("label").isNotNull() & (F.octet_length("text") <= SAMPLE_BYTES))
-    ranked = usable.withColumn("_rank", F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id", "text")))
-    return [(r.text, r.label) for r in ranked.filter(F.col("_rank") <= per_label).select("text", "label").collect()]
+    named = labels.na.drop()
+    counts = named.groupBy("label").count().orderBy(F.desc("count"), "label").limit(MOST_LABELS).collect()
+    if not counts:
+        return []
+    share = F.coalesce(*[F.when(F.col("label") == r.label, F.lit(per_label / r["count"])) for r in counts], F.lit(0.0))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(GRAIN))
+    # A hash draws a few more or less than asked for; the rest is cut below.
+    chosen = named.filter(place < share * GRAIN).distinct()
+    ids = docs.sparkSession.createDataFrame(chosen.collect(), chosen.schema) if chosen.take(1) else chosen
+    texts = docs.filter(F.octet_length("text") <= SAMPLE_BYTES).join(F.broadcast(ids), "doc_id").select(place.alias("place"), "doc_id", "text", "label").collect()
+    found: dict = {r.label: [] for r in counts}
+    for r in sorted(texts, key=lambda r: (r.place, str(r.doc_id), r.text)):
+        if len(found[r.label]) < per_label:
+            found[r.label].append((r.text, r.label))
+    return [pair for pairs in found.values() for pair in pairs]
