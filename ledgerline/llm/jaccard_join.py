@@ -9,10 +9,10 @@ a link:
 2. A column with a single row adds to no pair. Linked sets share at least the
    threshold's part of either one, so a row with fewer shared columns than that
    is dropped. ``shared_columns`` counts them by blocks of columns.
-3. The remaining rows are ordered by their least shingle, which brings similar
-   sets together, and cut into blocks of bounded size. A row visits another
+3. The remaining rows are ordered by a hash of their least shingle, which brings
+   similar sets together, and cut into blocks of bounded size. A row visits another
    block only if they share one of the row's first shingles: two linked sets
-   cannot differ in all of these. Frequent shingles come last in that order.
+   cannot differ in all of these. The order goes from rare shingles to frequent ones.
 4. Each block multiplies its rows and visitors, row by row, starting from a
    row's rarest columns. Rows that already hang together are not compared again.
 
@@ -46,8 +46,8 @@ from ledgerline.llm.words import flat_words, small_batches, word_hashes
 SHINGLE = 5
 PERCENT = 75
 HASH_BITS = 50
-BLOCK_SHINGLES = 4_000_000
-FREQUENT_FROM = 8
+BLOCK_SHINGLES = 1_000_000
+FREQUENT_FROM = 3
 MOST_FREQUENT = 1_000_000
 FEW = 30
 
@@ -181,16 +181,20 @@ def multiply(sizes: np.ndarray, lists: list[np.ndarray], visitor: np.ndarray, pe
     group, linked = np.arange(n), np.zeros(n, bool)
     if n < 2:
         return group, linked
+    # Numbers of 4 bytes, and no array kept longer than needed: this is the largest thing that a worker holds.
     entry = np.concatenate(lists)
-    row = np.repeat(np.arange(n), [len(x) for x in lists])
-    order = np.argsort(entry, kind="stable")
+    row = np.repeat(np.arange(n, dtype=np.int32), [len(x) for x in lists])
+    order = np.argsort(entry)
     row, entry = row[order], entry[order]
+    del order
     start = np.flatnonzero(np.r_[True, entry[1:] != entry[:-1]])
     length = np.diff(np.r_[start, len(entry)])
-    column_of = np.repeat(np.arange(len(start)), length)
-    by_row = np.lexsort((length[column_of], row))
-    columns = column_of[by_row]
-    bounds = np.searchsorted(row[by_row], np.arange(n + 1))
+    del entry
+    columns = np.repeat(np.arange(len(start), dtype=np.int32), length)
+    by_row = np.lexsort((length[columns].astype(np.int32), row))
+    columns = columns[by_row]
+    bounds = np.r_[0, np.cumsum(np.bincount(row, minlength=n))]
+    del by_row
     first = sizes - at_least(sizes, percent) + 1
 
     def rows_of(chosen: np.ndarray) -> np.ndarray:
@@ -241,21 +245,22 @@ def _visits(rows: DataFrame, percent: int) -> DataFrame:
     def common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values, n = np.unique_counts(np.array(batch.column(0).flatten(), np.int64))
-            yield pa.RecordBatch.from_arrays([pa.array(values[n >= FREQUENT_FROM // 2]), pa.array(n[n >= FREQUENT_FROM // 2])], ["s", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(values[n > 1]), pa.array(n[n > 1])], ["s", "n"])
 
-    # Any order finds every link; an order with the frequent shingles last makes few needless visits.
+    # Any order finds every link; one that goes from rare to frequent makes few needless visits.
     counted = rows.select("shingles").mapInArrow(common, "s long, n long").groupBy("s").agg(F.sum("n").alias("n")).filter(F.col("n") >= FREQUENT_FROM)
-    often = np.sort(np.array([r.s for r in counted.orderBy(F.desc("n"), "s").limit(MOST_FREQUENT).collect()], np.int64))
-    shared = rows.sparkSession.sparkContext.broadcast(often)
+    often = counted.orderBy(F.desc("n"), "s").limit(MOST_FREQUENT).toArrow().sort_by("s")
+    shared = rows.sparkSession.sparkContext.broadcast((np.array(often["s"], np.int64), np.array(often["n"], np.int32)))
 
     def first_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names, blocks, sizes = (np.array(batch.column(i), np.int64) for i in range(3))
             values = np.array(batch.column(3).flatten(), np.int64)
             row = np.repeat(np.arange(len(sizes)), sizes)
-            place = np.minimum(np.searchsorted(shared.value, values), max(0, len(shared.value) - 1))
-            late = shared.value[place] == values if len(shared.value) else np.zeros(len(values), bool)
-            order = np.lexsort((values, late, row))
+            known, n = shared.value
+            place = np.minimum(np.searchsorted(known, values), max(0, len(known) - 1))
+            often = np.where(known[place] == values, n[place], 0) if len(known) else np.zeros(len(values), np.int32)
+            order = np.lexsort((values, often, row))
             rank = np.arange(len(values)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             chosen = rank < np.repeat(sizes - at_least(sizes, percent) + 1, sizes)
             yield pa.RecordBatch.from_arrays([pa.array(names[row[chosen]]), pa.array(blocks[row[chosen]]), pa.array(values[order][chosen])], ["name", "block", "s"])
@@ -281,7 +286,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, doc_id: str = "doc_
         own = F.broadcast(chosen.select("id")) if n_rows <= 1_000_000 else chosen.select("id")
         rows = texts.join(own, "id", "left_semi").mapInArrow(_sets, "name long, size long, shingles array<long>")
         n_blocks = total // block_shingles + 1
-        rows = rows.repartitionByRange(n_blocks, F.array_min("shingles"), F.col("name")).withColumn("block", F.spark_partition_id().cast("long"))
+        rows = rows.repartitionByRange(n_blocks, F.xxhash64(F.array_min("shingles")), F.col("name")).withColumn("block", F.spark_partition_id().cast("long"))
         rows = stored(rows, "row-blocks")
         residents = rows.withColumn("visits", F.lit(False))
         if n_blocks > 1:
