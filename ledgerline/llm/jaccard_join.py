@@ -47,6 +47,8 @@ SHINGLE = 5
 PERCENT = 75
 HASH_BITS = 50
 BLOCK_SHINGLES = 1_000_000
+# Shingling needs about 25 times the text's bytes for a moment.
+SLICE_BYTES = 3 << 20
 FREQUENT_FROM = 3
 MOST_FREQUENT = 1_000_000
 FEW = 30
@@ -93,7 +95,7 @@ def at_least(size: np.ndarray, percent: int) -> np.ndarray:
 
 def _column_blocks(batches: Iterator[pa.RecordBatch], text: str, bits: int) -> Iterator[pa.RecordBatch]:
     """For every column block, which rows of this batch have an entry there. Columns with several rows here are settled here."""
-    for batch in small_batches(batches, text):
+    for batch in small_batches(batches, text, SLICE_BYTES):
         shingles, sizes = shingle_sets(batch.column(1))
         names = set_names(shingles, sizes)
         _, once = np.unique(names, return_index=True)
@@ -233,7 +235,7 @@ def _link_block(table: pa.Table, percent: int) -> pa.Table:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches, "text"):
+    for batch in small_batches(batches, "text", SLICE_BYTES):
         shingles, sizes = shingle_sets(batch.column(1))
         offsets = pa.array(np.r_[0, np.cumsum(sizes)].astype(np.int32))
         lists = pa.ListArray.from_arrays(offsets, pa.array(shingles.astype(np.int64)))
