@@ -18,8 +18,9 @@ DOCUMENT = ("doc_id", "text", "lang", "source", "n_chars")
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the current quality policy."""
-    ledger = quality_rules.quality_ledger(docs, keep=DOCUMENT)
-    return ledger.filter(quality_rules.passes("v2")).select(*DOCUMENT)
+    # The row number keeps the optimizer from moving the filter below the measurements, which would repeat them many times over.
+    ledger = quality_rules.quality_ledger(docs, keep=DOCUMENT).withColumn("_row", F.monotonically_increasing_id())
+    return ledger.filter(quality_rules.passes("v2") & (F.col("_row") >= 0)).select(*DOCUMENT)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
