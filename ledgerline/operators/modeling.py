@@ -42,12 +42,17 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], val
 CURRENT_LINE_ORDER = ("changed_on", "source_file", "net_sales", "gross_profit")
 
 
-def current_state(lines: DataFrame, keys: Sequence[str] = DOC_KEY) -> DataFrame:
+def current_state(lines: DataFrame, keys: Sequence[str] = DOC_KEY, columns: Sequence[str] | None = None) -> DataFrame:
     """Landed lines reduced to their current state: per document key the line
     with the latest ``changed_on``, ties by the greatest ``source_file``, then
-    by the greatest amounts."""
-    values = [c for c in lines.columns if c not in keys]
-    return latest_per_key(lines, keys, CURRENT_LINE_ORDER, values).select(*lines.columns)
+    by the greatest amounts, then by the other columns asked for.
+
+    ``columns`` limits what is read and shuffled besides the key and the order."""
+    values = [c for c in columns or lines.columns if c not in keys]
+    return latest_per_key(lines, keys, CURRENT_LINE_ORDER, values).select(*(columns or lines.columns))
+
+
+REPORTING_COLUMNS = ("fisc_yr", "company_code", "profit_center", "net_sales", "gross_profit")
 
 
 def reporting_aggregate(state: DataFrame, grain: Sequence[str] = ("fisc_yr", "company_code", "profit_center"), measures: Sequence[str] = ("net_sales", "gross_profit")) -> DataFrame:
@@ -205,13 +210,16 @@ def validity_overlaps(versions: DataFrame, key: str = "cust_id", order: str = "o
     return a.join(b, cond).select(F.col("_k").alias(key), F.col("_va").alias(f"{order}_a"), F.col("_vb").alias(f"{order}_b"))
 
 
+def landed_late() -> Column:
+    """Whether a line landed after its fiscal period's month ended."""
+    return F.to_date(F.col("day")) > F.last_day(F.make_date(F.col("fisc_yr"), F.col("accntng_prd"), F.lit(1)))
+
+
 def late_rows_by_period(lines: DataFrame) -> DataFrame:
     """Per fiscal period: rows, rows landed after the period's month ended, share."""
-    month_end = F.last_day(F.make_date(F.col("fisc_yr"), F.col("accntng_prd"), F.lit(1)))
-    late = F.to_date(F.col("day")) > month_end
     return lines.groupBy("fiscal_yr_period").agg(
         F.count(F.lit(1)).cast("bigint").alias("total_rows"),
-        F.count_if(late).cast("bigint").alias("late_rows"),
+        F.count_if(landed_late()).cast("bigint").alias("late_rows"),
     ).withColumn("late_share", F.col("late_rows").cast("double") / F.col("total_rows").cast("double"))
 
 

@@ -39,7 +39,12 @@ def count_value(text: Column) -> Column:
 
 
 def layer_counts(config: DataFrame, audit: DataFrame, process: str) -> DataFrame:
-    """Per active dataset of a process: source, landing, bronze and silver counts
+    """``dataset_counts`` by the datasets' names alone."""
+    return dataset_counts(config, audit, process).drop("id")
+
+
+def dataset_counts(config: DataFrame, audit: DataFrame, process: str) -> DataFrame:
+    """Per active dataset of a process, with its config id: source, landing, bronze and silver counts
     from the latest audit rows, 0 and ``audit_missing`` when a row is missing.
 
     Landing and bronze rows are found by ``source_table_name``, silver rows by
@@ -82,7 +87,7 @@ def layer_counts(config: DataFrame, audit: DataFrame, process: str) -> DataFrame
         pick("silver", "_tgt").alias("silver_count"),
         (F.count_if(F.col("_found").isNull()) > 0).alias("audit_missing"),
     )
-    return agg.select("dataset", "source_count", "landing_count", "bronze_count", "silver_count", "audit_missing")
+    return agg.select(F.col("_id").alias("id"), "dataset", "source_count", "landing_count", "bronze_count", "silver_count", "audit_missing")
 
 
 def _passed(a: str, b: str, label: str) -> Column:
@@ -91,23 +96,29 @@ def _passed(a: str, b: str, label: str) -> Column:
 
 def verdict_messages(gold_pair: tuple[str, str] | None = None) -> Column:
     """The check messages in order, then ``overall success`` or ``overall
-    failed``; ``['incomplete']`` when any count is NULL."""
+    failed``; ``['incomplete']`` when any layer count is NULL.
+
+    ``gold_pair`` names two more counts to compare, of silver and of gold; rows
+    where both are NULL have no gold layer and go without that check."""
     counts = ["source_count", "landing_count", "bronze_count", "silver_count"]
     checks = [
         ("source_count", "landing_count", "source to landing"),
         ("landing_count", "bronze_count", "landing to bronze"),
         ("bronze_count", "silver_count", "bronze to silver"),
     ]
-    if gold_pair:
-        checks.append((gold_pair[0], gold_pair[1], "silver to gold"))
-        counts += list(gold_pair)
     any_null = F.lit(False)
     for c in counts:
         any_null = any_null | F.col(c).isNull()
     all_pass = F.lit(True)
     for a, b, _ in checks:
         all_pass = all_pass & (F.col(a) == F.col(b))
-    msgs = F.array(*[_passed(a, b, label) for a, b, label in checks], F.when(all_pass, F.lit("overall success")).otherwise(F.lit("overall failed")))
+    msgs = F.array(*[_passed(a, b, label) for a, b, label in checks])
+    if gold_pair:
+        silver, gold = map(F.col, gold_pair)
+        has_gold = silver.isNotNull() | gold.isNotNull()
+        msgs = F.when(has_gold, F.array_append(msgs, _passed(*gold_pair, "silver to gold"))).otherwise(msgs)
+        all_pass = all_pass & silver.eqNullSafe(gold)
+    msgs = F.array_append(msgs, F.when(all_pass, F.lit("overall success")).otherwise(F.lit("overall failed")))
     return F.when(any_null, F.array(F.lit("incomplete"))).otherwise(msgs)
 
 
@@ -128,10 +139,10 @@ def recon_summary(config: DataFrame, audit: DataFrame, process: str, as_of: str)
     """Nested summary per dataset: ``dataset, date_time, count_info, summary``;
     ``count_info`` holds an ``(identifier, count)`` struct per layer."""
     ds = config.filter((F.col("process_name") == process) & (F.col("interface_active") == "Y")).select(
-        F.col("landing_target_file_nm").alias("_ds"), "source_table_name", "landing_target_full_path", "bronze_table_name", "silver_table_name"
+        F.col("id").alias("_id"), "source_table_name", "landing_target_full_path", "bronze_table_name", "silver_table_name"
     )
-    counts = layer_counts(config, audit, process)
-    j = counts.join(ds, counts["dataset"] == ds["_ds"], "left")
+    counts = dataset_counts(config, audit, process)
+    j = counts.join(ds, counts["id"] == ds["_id"], "left")
 
     def layer(ident: str, c: str) -> Column:
         return F.struct(F.col(ident).alias("identifier"), F.col(c).alias("count"))
@@ -186,6 +197,61 @@ def recon_fact_feed(feed: DataFrame, fact: DataFrame, keys: Sequence[str], marke
     return compare_counts(distinct_count(feed, keys), distinct_count(fact.filter(F.col(marker).isNotNull()), keys), name, name)
 
 
+def gold_key_counts(feeds: dict[str, tuple[DataFrame, str]], fact: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``process, silver_keys, gold_keys``: per process, its feed's distinct keys
+    (NULL parts count as values) and the fact's rows that carry its load date.
+
+    ``fact`` has one row per key, so one pass over it counts every feed."""
+    counts = fact.agg(*[F.count(marker).alias(f"_g{i}") for i, (_, marker) in enumerate(feeds.values())])
+    for i, (feed, _) in enumerate(feeds.values()):
+        counts = counts.crossJoin(distinct_count(feed, keys).withColumnRenamed("n", f"_s{i}"))
+    rows = [F.struct(F.lit(p).alias("process"), F.col(f"_s{i}").alias("silver_keys"), F.col(f"_g{i}").alias("gold_keys")) for i, p in enumerate(feeds)]
+    return counts.select(F.inline(F.array(*rows)))
+
+
+def reconcile_through_gold(config: DataFrame, audit: DataFrame, gold_keys: DataFrame, processes: Sequence[str]) -> DataFrame:
+    """Per active dataset of the processes: its layer counts, the key counts of
+    silver and gold where the dataset feeds gold, the messages and the verdict."""
+    parts = [dataset_counts(config, audit, p).withColumn("process", F.lit(p)) for p in processes]
+    counts = parts[0]
+    for part in parts[1:]:
+        counts = counts.unionByName(part)
+    feeds_gold = config.select("id", F.coalesce(F.upper("is_gold_enable") == "Y", F.lit(False)).alias("_gold"))
+    rows = counts.join(feeds_gold, "id").join(gold_keys, "process", "left").withColumns(
+        {c: F.when(F.col("_gold"), F.col(c)) for c in ("silver_keys", "gold_keys")}
+    )
+    return rows.select(
+        "id", "dataset", "source_count", "landing_count", "bronze_count", "silver_count", "silver_keys", "gold_keys",
+        verdict_messages(("silver_keys", "gold_keys")).alias("summary"),
+    ).withColumn("status", F.try_element_at("summary", F.lit(-1)))
+
+
+LAYERS = ("landing", "bronze", "silver", "gold")
+
+
+def trace_load_runs(audit: DataFrame) -> DataFrame:
+    """Per load run (orchestrator run and dataset): the rows each layer wrote, the
+    furthest layer reached with its status, and the first layer whose count
+    differs from the one before it. A layer's latest row counts, ties by id."""
+    layer = F.lower("layer")
+    row = F.struct("start_time", "id", "source_table_count", "target_table_count", "execution_status")
+    runs = audit.filter(F.col("orchestrator_run_id").isNotNull() & layer.isin(*LAYERS)).groupBy("orchestrator_run_id", "control_table_id").agg(
+        *[F.max(F.when(layer == name, row)).alias(f"_{name}") for name in LAYERS]
+    )
+    counted = runs.withColumns(
+        {"source_rows": count_value(F.col("_landing.source_table_count"))} | {f"{name}_rows": count_value(F.col(f"_{name}.target_table_count")) for name in LAYERS}
+    )
+    reached = F.coalesce(*[
+        F.when(F.col(f"_{name}").isNotNull(), F.struct(F.lit(name).alias("layer"), F.upper(F.col(f"_{name}.execution_status")).alias("status"))) for name in reversed(LAYERS)
+    ])
+    steps = zip(("source", *LAYERS), LAYERS)
+    gap = F.coalesce(*[F.when(F.col(f"{before}_rows") != F.col(f"{name}_rows"), F.lit(name)) for before, name in steps])
+    return counted.select(
+        "orchestrator_run_id", "control_table_id", "source_rows", *[f"{name}_rows" for name in LAYERS],
+        reached["layer"].alias("last_layer"), reached["status"].alias("last_status"), gap.alias("first_gap"),
+    )
+
+
 def recon_row_count(silver: DataFrame, gold: DataFrame, name: str) -> DataFrame:
     """Plain row counts of two tables."""
     def rows(df: DataFrame) -> DataFrame:

@@ -55,7 +55,8 @@ def unmatched_dimension_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reporting_aggregate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current-state measures per fiscal year, company code and profit center."""
-    return m.reporting_aggregate(m.current_state(read_table(spark, tables_dir, "copa_landing")))
+    state = m.current_state(read_table(spark, tables_dir, "copa_landing"), columns=m.REPORTING_COLUMNS)
+    return m.reporting_aggregate(state)
 
 
 def scd2_merge(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -208,9 +208,7 @@ _CURRENT_LINES = """
 current_lines AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY doc_num, item_num, fiscal_yr_period
       ORDER BY changed_on DESC NULLS LAST, source_file DESC NULLS LAST, net_sales DESC NULLS LAST, gross_profit DESC NULLS LAST,
-        fisc_yr DESC NULLS LAST, accntng_prd DESC NULLS LAST, company_code DESC NULLS LAST, profit_center DESC NULLS LAST,
-        gl_account DESC NULLS LAST, customer_id DESC NULLS LAST, material DESC NULLS LAST, sales_qty DESC NULLS LAST,
-        cost_of_sales DESC NULLS LAST, currency DESC NULLS LAST, posting_date DESC NULLS LAST, line_text DESC NULLS LAST) AS rn
+        fisc_yr DESC NULLS LAST, company_code DESC NULLS LAST, profit_center DESC NULLS LAST) AS rn
     FROM copa_landing WHERE doc_num IS NOT NULL AND item_num IS NOT NULL AND fiscal_yr_period IS NOT NULL) WHERE rn = 1
 )
 """
@@ -508,7 +506,49 @@ SELECT day, source_file, CAST(sum(n) AS BIGINT) AS lines, CAST(coalesce(sum(CASE
 FROM marked GROUP BY day, source_file
 """
 
+RESTATED_PERIODS_SQL = """
+WITH keyed AS (
+  SELECT *, coalesce(CAST(day AS DATE) > last_day(make_date(fisc_yr, accntng_prd, 1)), false) AS late
+  FROM copa_landing WHERE doc_num IS NOT NULL AND item_num IS NOT NULL AND fiscal_yr_period IS NOT NULL
+), now_state AS (
+  SELECT doc_num, item_num, fiscal_yr_period, net_sales FROM keyed
+  QUALIFY row_number() OVER (PARTITION BY doc_num, item_num, fiscal_yr_period
+    ORDER BY changed_on DESC NULLS LAST, source_file DESC NULLS LAST, net_sales DESC NULLS LAST) = 1
+), then_state AS (
+  SELECT doc_num, item_num, fiscal_yr_period, net_sales, true AS known FROM keyed WHERE NOT late
+  QUALIFY row_number() OVER (PARTITION BY doc_num, item_num, fiscal_yr_period
+    ORDER BY changed_on DESC NULLS LAST, source_file DESC NULLS LAST, net_sales DESC NULLS LAST) = 1
+)
+SELECT n.fiscal_yr_period, count(t.known) AS closing_lines, count(*) AS current_lines,
+  count(*) FILTER (t.known IS NULL) AS added_lines,
+  count(*) FILTER (t.known AND t.net_sales IS DISTINCT FROM n.net_sales) AS changed_lines,
+  CAST(coalesce(sum(t.net_sales), 0) AS DECIMAL(28,2)) AS closing_net_sales,
+  CAST(coalesce(sum(n.net_sales), 0) AS DECIMAL(28,2)) AS current_net_sales,
+  CAST(coalesce(sum(n.net_sales), 0) - coalesce(sum(t.net_sales), 0) AS DECIMAL(29,2)) AS restatement
+FROM now_state n LEFT JOIN then_state t USING (doc_num, item_num, fiscal_yr_period) GROUP BY n.fiscal_yr_period
+"""
+
+LOAD_RUNS_SQL = """
+WITH latest AS (
+  SELECT orchestrator_run_id AS run, control_table_id AS ds, lower(layer) AS layer, upper(execution_status) AS status,
+    TRY_CAST(trim(source_table_count) AS BIGINT) AS src, TRY_CAST(trim(target_table_count) AS BIGINT) AS tgt
+  FROM audit_log WHERE orchestrator_run_id IS NOT NULL AND lower(layer) IN ('landing', 'bronze', 'silver', 'gold')
+  QUALIFY row_number() OVER (PARTITION BY orchestrator_run_id, control_table_id, lower(layer) ORDER BY start_time DESC, id DESC) = 1
+), runs AS (
+  SELECT run, ds, max(src) FILTER (layer = 'landing') AS s, max(tgt) FILTER (layer = 'landing') AS l, max(tgt) FILTER (layer = 'bronze') AS b,
+    max(tgt) FILTER (layer = 'silver') AS v, max(tgt) FILTER (layer = 'gold') AS g,
+    max(list_position(['landing', 'bronze', 'silver', 'gold'], layer)) AS reached
+  FROM latest GROUP BY run, ds
+)
+SELECT r.run AS orchestrator_run_id, r.ds AS control_table_id, s AS source_rows, l AS landing_rows, b AS bronze_rows, v AS silver_rows,
+  g AS gold_rows, x.layer AS last_layer, x.status AS last_status,
+  CASE WHEN s <> l THEN 'landing' WHEN l <> b THEN 'bronze' WHEN b <> v THEN 'silver' WHEN v <> g THEN 'gold' END AS first_gap
+FROM runs r JOIN latest x ON x.run = r.run AND x.ds = r.ds AND x.layer = ['landing', 'bronze', 'silver', 'gold'][r.reached]
+"""
+
 ORACLE_SQL: dict[str, str] = {
+    "restated_periods": RESTATED_PERIODS_SQL,
+    "trace_load_runs": LOAD_RUNS_SQL,
     "dq_select_rules": RULE_SET_CHECKS_SQL,
     "dq_valid_rows": VALID_LINES_SQL,
     "dq_summary": QUALITY_SUMMARY_SQL,

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from ledgerline.operators import reconcile as r
 from ledgerline.operators.columns import active_datasets as _active
 from ledgerline.operators.dedup import dedup_business_rows
-from ledgerline.operators.modeling import combine_feeds, current_state, reporting_aggregate
+from ledgerline.operators.modeling import DOC_KEY, REPORTING_COLUMNS, combine_feeds, current_state, reporting_aggregate
 from ledgerline.sources.tables import LANDING_COLUMNS, read_table
 from ledgerline.sources.workspace import Workspace
 
 PROCESS = "FIN_ACTUALS_DELTA"
+BEX_PROCESS = "FIN_ACTUALS_BEX"
 AS_OF = "2025-01-01 00:00:00"
 
 
@@ -64,6 +65,23 @@ def layer_reconciliation(spark: SparkSession, tables_dir: str, process: str = PR
     return spark.read.parquet(ws.path("recon_history"))
 
 
+def reconcile_through_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Verdict per active actuals dataset over all layers, source to gold,
+    appended to the reconciliation history."""
+    ws = Workspace(spark)
+    raw, bex = read_table(spark, tables_dir, "copa_landing"), read_table(spark, tables_dir, "bex_feed")
+    fact = combine_feeds(raw, bex)
+    keys = r.gold_key_counts({PROCESS: (raw, "src_load_dt_raw"), BEX_PROCESS: (bex, "src_load_dt_bex")}, fact, DOC_KEY)
+    rows = r.reconcile_through_gold(read_table(spark, tables_dir, "pipeline_config"), read_table(spark, tables_dir, "audit_log"), keys, (PROCESS, BEX_PROCESS))
+    rows.write.mode("append").parquet(ws.path("recon_history"))
+    return spark.read.parquet(ws.path("recon_history"))
+
+
+def trace_load_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each load run came, and where its rows first went missing."""
+    return r.trace_load_runs(read_table(spark, tables_dir, "audit_log"))
+
+
 def recon_history(spark: SparkSession, tables_dir: str, process: str = PROCESS) -> DataFrame:
     """Two reconciliation runs appended to one history table whose schema grows
     (the second adds ``note``), read back with schemas merged."""
@@ -95,7 +113,7 @@ def recon_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recon_measure_sum(spark: SparkSession, tables_dir: str, years=(2022, 2023, 2024)) -> DataFrame:
     """Measure totals of the current-state fact against the reporting aggregate."""
-    state = current_state(read_table(spark, tables_dir, "copa_landing"))
+    state = current_state(read_table(spark, tables_dir, "copa_landing"), columns=REPORTING_COLUMNS)
     agg = reporting_aggregate(state)
     return r.recon_measure_sum(state, agg, {"GROSS_PROFIT": "gross_profit", "NET_SALES": "net_sales"}, list(years))
 
