@@ -2,6 +2,8 @@
 
 import os
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from ledgerline.operators.maintenance import replace_table, upsert
@@ -35,11 +37,21 @@ def test_bad_files_are_set_aside(spark):
     # Made-up corrupt file for the test: bytes that are not Parquet.
     with open(os.path.join(folder, "broken.parquet"), "wb") as fh:
         fh.write(b"not parquet at all" * 10)
+    # Made up as well: the marker at both ends with no footer between.
+    with open(os.path.join(folder, "marked.parquet"), "wb") as fh:
+        fh.write(b"PAR1" + b"no footer here" * 10 + b"PAR1")
+    # And a file whose last data pages are overwritten, under a sound footer.
+    damaged = os.path.join(folder, "damaged.parquet")
+    pq.write_table(pa.table({"id": pa.array(range(50_000), pa.int32()), "name": [f"name {i}" for i in range(50_000)]}), damaged, row_group_size=10_000)
+    start = pq.read_metadata(damaged).row_group(3).column(1).data_page_offset
+    with open(damaged, "r+b") as fh:
+        fh.seek(start)
+        fh.write(b"\xff" * 2000)
     aside = {r.file_path.rsplit("/", 1)[-1]: r.reason for r in files.set_aside_files(spark, landing, spark.createDataFrame([], schema).schema).collect()}
-    assert aside.pop("broken.parquet") == "unreadable"
+    assert [aside.pop(f"{name}.parquet") for name in ("broken", "marked", "damaged")] == ["unreadable"] * 3
     assert set(aside.values()) <= {"yielded no rows"} and len(aside) >= 1
     rows = spark.read.schema(schema).option("ignoreCorruptFiles", "true").option("recursiveFileLookup", "true").parquet(landing)
-    assert rows.count() == 2
+    assert rows.filter("id < 3 AND length(name) = 1").count() == 2
 
 
 def test_control_csv_round_trip(spark):
