@@ -36,7 +36,7 @@ OVERLAP_BYTES = 20
 ORDINARY_BYTES = 32_768
 TOXIC_BYTES = 8_192
 DEVIATION = 6
-MATCH = 7
+MATCH = 5
 STRONGEST = 2
 WORD = re.compile(r"[^\W\d_]{3,}")
 
@@ -49,7 +49,7 @@ class ToxicityModel:
     scores: list[float]
 
     def compressors(self) -> tuple[zstandard.ZstdCompressor, zstandard.ZstdCompressor]:
-        # Matches of fewer than MATCH bytes are parts of words, which toxic and ordinary ones share.
+        # Shorter matches are mostly parts of words, which toxic and ordinary ones share. Longer ones would miss a short word before punctuation.
         settings = zstandard.ZstdCompressionParameters(window_log=17, hash_log=17, chain_log=16, search_log=4, min_match=MATCH, target_length=1, strategy=zstandard.STRATEGY_FAST, write_content_size=False)
         made = []
         for content in (self.ordinary, self.toxic):

@@ -1,6 +1,7 @@
 """Classifiers on documents they were not fitted on."""
 
 import os
+import random
 
 import numpy as np
 import pyarrow as pa
@@ -52,3 +53,17 @@ def test_toxic_words_shorten_a_window(spark, documents, data_root):
     assert flagged > 0 and right >= 0.8 * flagged and wrong < 0.03
     assert toxicity.rising_share([1, 0, 3], [9, 1, 1]) == [1 / 12, 1 / 12, 3 / 5]
     assert b"".join(w[: toxicity.WINDOW_BYTES - toxicity.OVERLAP_BYTES] for w in toxicity.windows("x" * 1000)).startswith(b"x" * 900)
+
+
+def test_one_short_insult_before_punctuation():
+    # Made-up documents; the toxic ones hold insults.
+    rng = random.Random(3)
+    prose = lambda n: ["".join(rng.choices("eeeeeeeetttttaaaaaooooiiiinnnnssshhrrdlucm", k=rng.randrange(2, 9))) for _ in range(n)]
+    insults = ["idiot", "scum", "moron"]
+    sample = [(" ".join(prose(30)), 0) for _ in range(200)] + [(" ".join([*prose(15), *insults, *prose(15)]), 1) for _ in range(120)]
+    pair = toxicity.fit(sample).compressors()
+    longer = []
+    for word in insults * 40:
+        before, after = " ".join(prose(14)), " ".join(prose(14))
+        longer.append(toxicity.distance(f"{before} {word}, {after}", *pair) > toxicity.distance(f"{before} {after}", *pair))
+    assert sum(longer) > len(longer) / 2
