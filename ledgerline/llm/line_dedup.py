@@ -1,8 +1,9 @@
-"""Removing passages that repeat across a corpus, by windows of three lines.
+"""Removing passages that repeat across a corpus, by windows of up to three lines.
 
 Every three consecutive lines of a text (blank ones aside) form a window, and so
-does a single line of more than ``LONG_LINE`` words, which is a passage by
-itself. A window found before, in a text with a smaller id or earlier in the
+do one or two lines of more than ``PASSAGE_WORDS`` words together. Lines are
+compared whole: a passage inside lines that differ elsewhere is not found.
+A window found before, in a text with a smaller id or earlier in the
 same text, is a later occurrence. The lines under later occurrences are merged
 into spans and removed; the first occurrence stays.
 
@@ -21,26 +22,33 @@ from pyspark.sql import functions as F
 from ledgerline.llm.groups import with_group_first
 from ledgerline.llm.tables import column
 
-LONG_LINE = 50
-NOT_BLANK = r"[^\x20\x09-\x0D]"
+PASSAGE_WORDS = 50
+WORD = r"[^\x20\x09-\x0D]+"
 
 
 def _windows() -> Column:
-    """Hash, first line and last line of every window of ``_full``, the numbered lines that are not blank."""
-    three = F.expr("""
-        transform(slice(_full, 1, greatest(size(_full) - 2, 0)), (x, i) -> named_struct(
-          'h', xxhash64(x.h, get(_full, i + 1).h, get(_full, i + 2).h), 'a', x.i, 'b', get(_full, i + 2).i))""")
-    long = F.expr("transform(filter(_full, x -> x.long), x -> named_struct('h', xxhash64(x.h), 'a', x.i, 'b', x.i))")
-    return F.concat(three, long)
+    """Hash, first line and last line of the windows of ``_full``, the numbered lines that are not blank.
+
+    A window is left out where two shorter ones cover it: these repeat wherever it does.
+    """
+    one = F.expr(f"transform(filter(_full, x -> x.n > {PASSAGE_WORDS}), x -> named_struct('h', xxhash64(x.h), 'a', x.i, 'b', x.i))")
+    two = F.expr(f"""
+        filter(transform(_full, (x, i) -> CASE
+          WHEN x.n + get(_full, i + 1).n > {PASSAGE_WORDS} AND least(x.n, get(_full, i + 1).n) <= {PASSAGE_WORDS}
+          THEN named_struct('h', xxhash64(x.h, get(_full, i + 1).h), 'a', x.i, 'b', get(_full, i + 1).i) END), w -> w IS NOT NULL)""")
+    three = F.expr(f"""
+        filter(transform(_full, (x, i) -> CASE
+          WHEN i + 2 < size(_full) AND least(x.n, get(_full, i + 2).n) + get(_full, i + 1).n <= {PASSAGE_WORDS}
+          THEN named_struct('h', xxhash64(x.h, get(_full, i + 1).h, get(_full, i + 2).h), 'a', x.i, 'b', get(_full, i + 2).i) END), w -> w IS NOT NULL)""")
+    return F.concat(one, two, three)
 
 
 def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``_id, _text_hash, removed``: the lines to remove from each document that repeats earlier ones."""
     lines = F.split(column(text), "\n")
-    long = F.lit(rf"^[\x20\x09-\x0D]*(?:[^\x20\x09-\x0D]+[\x20\x09-\x0D]+){{{LONG_LINE}}}[^\x20\x09-\x0D]")
-    numbered = F.transform(lines, lambda x, i: F.struct(F.xxhash64(F.trim(x)).alias("h"), i.alias("i"), x.rlike(NOT_BLANK).alias("full"), F.regexp_like(x, long).alias("long")))
+    numbered = F.transform(lines, lambda x, i: F.struct(F.xxhash64(F.trim(x)).alias("h"), i.alias("i"), F.regexp_count(x, F.lit(WORD)).alias("n")))
     windows = (
-        docs.select(column(doc_id).alias("_id"), F.xxhash64(column(text)).alias("_text_hash"), F.filter(numbered, lambda x: x["full"]).alias("_full"))
+        docs.select(column(doc_id).alias("_id"), F.xxhash64(column(text)).alias("_text_hash"), F.filter(numbered, lambda x: x["n"] > 0).alias("_full"))
         .select("_id", "_text_hash", F.explode(_windows()).alias("w"))
         .select("_id", "_text_hash", "w.*")
     )

@@ -11,6 +11,7 @@ def brute(rows, split):
         lines = [(n, line.strip(" ")) for n, line in enumerate(text.split("\n")) if split(line)]
         windows = [(tuple(x for _, x in lines[k : k + 3]), lines[k][0], lines[k + 2][0]) for k in range(len(lines) - 2)]
         windows += [((x,), n, n) for n, x in lines if len(split(x)) > 50]
+        windows += [((x, y), n, m) for (n, x), (m, y) in zip(lines, lines[1:], strict=False) if len(split(x)) + len(split(y)) > 50]
         for key, a, b in sorted(windows, key=lambda w: w[1]):
             if first.setdefault(key, (i, a)) < (i, a):
                 cut.setdefault(i, set()).update(range(a, b + 1))
@@ -27,6 +28,17 @@ def test_matches_a_plain_pass(spark, documents, split_words):
     assert got[70].count("w54") == 1 and got[71] == "z"
 
 
+def test_passages_of_two_lines(spark, documents, split_words):
+    rng = random.Random(5)
+    long, short = (" ".join(f"{c}{i}" for i in range(n)) for c, n in (("a", 47), ("b", 38)))
+    pool = [" ".join(f"{c}{i}" for i in range(n)) for c, n in zip("cdefgh", (1, 10, 26, 40, 51, 60), strict=True)]
+    rows = [(1, f"{long}\n{short}"), (2, f"{long}\n\n{short}"), (3, f"x\n{long}\n{short}\ny"), (4, f"{short}\n{long}"), (5, "few\nwords"), (6, "few\nwords")]
+    rows += [(i, "\n".join(rng.choice(pool) for _ in range(rng.randrange(1, 6)))) for i in range(10, 60)]
+    got = {r.doc_id: r.text for r in remove_repeated_lines(documents(rows)).collect()}
+    assert [got[i] for i in range(1, 7)] == [rows[0][1], "", "x\ny", rows[3][1], "few\nwords", "few\nwords"]
+    assert got == brute(rows, split_words)
+
+
 def test_repeated_rows_extra_columns_and_empty_table(spark, documents):
     text = "one\ntwo\nthree\nfour"
     docs = documents([(1, text), (1, text), (2, text)]).withColumnRenamed("source", "removed")
