@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import decontamination, jaccard_join, line_dedup, quality_rules, sentencepiece_codec
+from ledgerline.llm.groups import with_group_first
 from ledgerline.llm.jobs import PIECE_MODEL, tokenizer_file
 from ledgerline.llm.tables import WHITE_SPACE, corpus_table, stored
 
@@ -32,9 +33,16 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the least id of each group of near duplicates."""
-    groups = jaccard_join.near_duplicates(docs)
-    return docs.join(groups.filter("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi").select(*DOCUMENT)
+    """One document of each group of near duplicates: the one with the least id, or any if none has an id.
+
+    Rows equal in id and text are one document; rows that share only the id, or have none, are documents of their own.
+    """
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    groups = jaccard_join.near_duplicates(keyed, doc_id="_key").select("_key", "component_id").distinct()
+    members = keyed.select("doc_id", "_key").distinct().join(groups, "_key")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_key")
+    others = with_group_first(members, ["component_id"], place, "_first").filter(F.col("_first") < place).select("_key")
+    return keyed.join(others, "_key", "left_anti").dropDuplicates(["_key"]).select(*DOCUMENT)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
