@@ -5,10 +5,11 @@ the word itself. Learned transitions tie neighbouring words together, and
 forward-backward gives each word's probability for each language. A text's
 language is the one with the highest mean probability over its words.
 
-The model is fitted on at most ``DOCS_PER_LANGUAGE`` texts for each language.
+The model is fitted on at most ``DOCS_PER_LANGUAGE`` texts for each language,
+from which about ``WORDS_PER_LANGUAGE`` words are drawn.
 Their words are joined into sequences that change language now and then, from
-which the transitions are learned. It is then sent to all tasks; its size is
-fixed. Long texts are cut into pieces that overlap by ``CONTEXT`` words.
+which the transitions are learned. It is then sent to all tasks; it takes 1 MB
+for each language. Long texts are cut into pieces that overlap by ``CONTEXT`` words.
 
 Defined cases: null texts and texts without letters get ``und`` with score 0, as
 does everything when no labelled text is given. Repeated rows give repeated
@@ -28,12 +29,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from ledgerline.llm.words import flat_words, small_batches
+from ledgerline.llm.words import SLICE_BYTES, flat_words, small_batches
 
 UNDETERMINED = "und"
 DOCS_PER_LANGUAGE = 300
-TRAINING_WORDS = 60_000
+WORDS_PER_LANGUAGE = 15_000
 STEPS = 30
+LEAST_PASSES = 3
+BATCH_CELLS = 4096
 LENGTH = 64
 MEAN_RUN = 16
 PIECE = 256
@@ -119,7 +122,7 @@ class LanguageModel:
         start, stop = np.maximum(begin, own - CONTEXT), np.minimum(end, own + PIECE + CONTEXT)
         out = np.empty((len(words), k))
         by_length = np.argsort(stop - start)
-        for part in np.array_split(by_length, max(1, len(by_length) // 512)):
+        for part in np.array_split(by_length, max(1, len(by_length) * max(4, k) // 2048)):
             length = stop[part] - start[part]
             at = start[part][:, None] + np.arange(length.max())
             inside = at < stop[part][:, None]
@@ -153,7 +156,7 @@ def fit(sample: list[tuple[str, str]], seed: int = 1) -> LanguageModel:
         return LanguageModel([], np.zeros((0, 0)), np.zeros((0, 0)))
     # Runs of one language each, taken from the texts and joined.
     words, labels, total = [], [], 0
-    while total < TRAINING_WORDS:
+    while total < WORDS_PER_LANGUAGE * len(filled):
         language = int(rng.choice(filled))
         start, length = rng.integers(len(numbers[language])), rng.geometric(1 / MEAN_RUN)
         words.append(numbers[language][start : start + length])
@@ -161,21 +164,26 @@ def fit(sample: list[tuple[str, str]], seed: int = 1) -> LanguageModel:
         total += len(words[-1])
     n = total // LENGTH
     words, labels = (np.concatenate(x)[: n * LENGTH].reshape(n, LENGTH) for x in (words, labels))
-    slots, owner = features(coded.dictionary)
-    truth = np.eye(k)[labels]
-    moves = np.zeros((k, k))
-    np.add.at(moves, (labels[:, :-1].ravel(), labels[:, 1:].ravel()), 1)
-    model = LanguageModel(languages, np.zeros((1 << TABLE_BITS, k)), np.zeros((k, k)))
+    model = LanguageModel(languages, np.zeros((1 << TABLE_BITS, k), np.float32), np.zeros((k, k)))
     squares = [np.full_like(model.weights, 1e-8), np.full_like(model.transitions, 1e-8)]
-    lengths = np.full(n, LENGTH)
-    for _ in range(STEPS):
-        scores = _sums(owner, model.weights[slots], len(coded.dictionary))
-        marginals, expected = forward_backward(scores[words], model.transitions, lengths, count=True)
-        by_word = _sums(words.ravel(), (truth - marginals).reshape(-1, k), len(coded.dictionary))
-        slopes = [_sums(slots, by_word[owner], 1 << TABLE_BITS) - 0.01 * model.weights, moves - expected - 0.01 * model.transitions]
-        for value, slope, square in zip((model.weights, model.transitions), slopes, squares, strict=True):
-            square += slope**2
-            value += 0.3 * slope / np.sqrt(square)
+    # Batches shrink as languages are added, so that the memory for a step stays the same.
+    batches = []
+    for part in np.array_split(np.arange(n), -(-n // max(32, BATCH_CELLS // k))):
+        used, at = np.unique(words[part], return_inverse=True)
+        slots, owner = features(coded.dictionary.take(pa.array(used)))
+        batches.append((labels[part], at.reshape(len(part), LENGTH), len(used), owner, *np.unique(slots, return_inverse=True)))
+    for _ in range(max(LEAST_PASSES, -(-STEPS // len(batches)))):
+        for truth, at, n_used, owner, touched, slot in batches:
+            moves = np.zeros((k, k))
+            np.add.at(moves, (truth[:, :-1].ravel(), truth[:, 1:].ravel()), 1)
+            weights = model.weights[touched]
+            scores = _sums(owner, weights[slot], n_used)
+            marginals, expected = forward_backward(scores[at], model.transitions, np.full(len(at), LENGTH), count=True)
+            by_word = _sums(at.ravel(), (np.eye(k)[truth] - marginals).reshape(-1, k), n_used)
+            slopes = [_sums(slot, by_word[owner], len(touched)) - 0.01 * weights, moves - expected - 0.01 * model.transitions]
+            for value, slope, square, rows in zip((model.weights, model.transitions), slopes, squares, (touched, slice(None)), strict=True):
+                square[rows] += slope**2
+                value[rows] += 0.3 * slope / np.sqrt(square[rows])
     return model
 
 
@@ -185,7 +193,8 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, text):
+        # The words' probabilities take memory for every language.
+        for batch in small_batches(batches, text, 4 * SLICE_BYTES // max(4, len(model.languages))):
             part = dict(zip(batch.schema.names, batch.columns, strict=True))
             languages, scores = shared.value.label_texts(part[text])
             yield pa.RecordBatch.from_arrays([*[part[f.name] for f in rest], pa.array(languages, pa.string()), pa.array(scores)], [*[f.name for f in rest], "lang_pred", "score"])

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from ledgerline.llm import jobs, language_id, toxicity
+from ledgerline.llm.labelled import labelled_sample
 
 
 def test_languages_of_held_out_documents(spark, data_root):
@@ -67,3 +68,17 @@ def test_one_short_insult_before_punctuation():
         before, after = " ".join(prose(14)), " ".join(prose(14))
         longer.append(toxicity.distance(f"{before} {word}, {after}", *pair) > toxicity.distance(f"{before} {after}", *pair))
     assert sum(longer) > len(longer) / 2
+
+
+def test_every_label_is_learned(spark, documents, monkeypatch):
+    # Made-up languages of 20 words each, the last ones with fewer documents.
+    monkeypatch.setattr(language_id, "WORDS_PER_LANGUAGE", 600)
+    rng = random.Random(6)
+    spoken = {f"l{n:03}": ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(20)] for n in range(120)}
+    named = [name for n, name in enumerate(spoken) for _ in range(3 if n < 100 else 2)]
+    docs = documents([(i, " ".join(rng.choices(spoken[name], k=50))) for i, name in enumerate(named)])
+    labels = spark.createDataFrame(list(enumerate(named)), "doc_id long, label string")
+    sample = labelled_sample(docs, labels, 10)
+    assert sorted(label for _, label in sample) == sorted(named)
+    found, _ = language_id.fit(sample).label_texts(pa.array([" ".join(rng.choices(words, k=12)) for words in spoken.values()]))
+    assert found == list(spoken)
