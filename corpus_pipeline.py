@@ -53,9 +53,7 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def encode_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's piece ids, with a check that they decode to its text."""
-    model = tokenizer_file(PIECE_MODEL)
-    decoded = sentencepiece_codec.decode_documents(sentencepiece_codec.encode_documents(docs, model), model)
-    return decoded.select("doc_id", "lang", "source", "n_ids", "ids", F.col("decoded").eqNullSafe(F.col("text")).alias("lossless"))
+    return sentencepiece_codec.encode_and_decode(docs, tokenizer_file(PIECE_MODEL)).select("doc_id", "lang", "source", "n_ids", "ids", "lossless", "parity")
 
 
 STAGES = [

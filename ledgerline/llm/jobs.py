@@ -95,10 +95,8 @@ def find_benchmark_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encode_and_decode(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's piece ids, and whether they decode to exactly its text."""
-    model = tokenizer_file(PIECE_MODEL, tokenizer_dir)
-    encoded = sentencepiece_codec.encode_documents(corpus_table(spark, tables_dir, "documents", "doc_id", "text"), model)
-    decoded = sentencepiece_codec.decode_documents(encoded, model)
-    return decoded.select("doc_id", "n_ids", F.col("decoded").eqNullSafe(F.col("text")).alias("lossless"), "ids")
+    docs = corpus_table(spark, tables_dir, "documents", "doc_id", "text")
+    return sentencepiece_codec.encode_and_decode(docs, tokenizer_file(PIECE_MODEL, tokenizer_dir)).select("doc_id", "n_ids", "lossless", "parity", "ids")
 
 
 def link_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

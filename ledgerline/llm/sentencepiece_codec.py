@@ -2,46 +2,52 @@
 
 The model file's protobuf gives the normaliser, the marker that stands for
 blanks, the pieces with their scores, and the byte pieces for everything else.
-They are rebuilt as a ``tokenizers`` tokenizer, which encodes the distinct words
-of each Arrow batch in parallel threads; the ids are then laid out per text.
-Words can be encoded alone because no piece of the model has a marker after
-another character. Models where one does are encoded text by text.
+They are rebuilt as a ``tokenizers`` tokenizer, which encodes words in parallel
+threads. Words can be encoded alone because no piece of the model has a marker
+after another character. Models where one does are encoded text by text.
 
-Before a run, the rebuilt tokenizer must give the same ids as the model itself
-on a sample of at most ``PARITY_TEXTS`` texts.
+Parity is verified everywhere: whatever a worker encodes for the first time is
+also encoded by the model's own library, and ``parity`` is false for every text
+with a difference. A worker remembers short words up to a fixed number.
 
 Defined cases: null texts give null ids and decode to null; empty texts give no
 ids. Invalid UTF-8 in decoded ids becomes U+FFFD. Texts that hold the marker
-character itself decode to a blank there, as with the model. Other columns pass
-through; ``ids`` and ``n_ids`` (encoding) or ``decoded`` (decoding) replace
-columns of those names.
+character itself decode to a blank there, as with the model. An empty table
+gives an empty result. Other columns pass through; the added columns (``ids``,
+``n_ids`` and ``parity``, also ``lossless`` or ``decoded``) replace columns of
+those names.
 """
 
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
 
-from ledgerline.llm.tables import column
 from ledgerline.llm.words import small_batches
 
 MARKER = "▁"
-PARITY_TEXTS = 200
-PARITY_BYTES = 65_536
-REMEMBERED = 500_000
+REMEMBERED = 100_000
+LONG_WORD = 64
 THREADS = 2
-BATCH_CHARS = 2_000_000
+SLICE_BYTES = 2 << 20
+SLICE_IDS = 500_000
+AT_ONCE = 4096
+LONG_TEXT = 1 << 20
+# Blanks and the word that follows them.
+UNIT = re.compile(" +[^ ]*")
 UNIGRAM, BPE = 1, 2
 UNKNOWN, CONTROL, BYTE = 2, 3, 6
 
@@ -66,7 +72,11 @@ class Codec:
         self.by_word = not any(regex.search(f"[^{MARKER}]{MARKER}", p) for p in self.pieces)
         if self.by_word:
             self.tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex(f"{MARKER}+[^{MARKER}]*|[^{MARKER}]+"), "isolated")
-        self.known: dict[str, np.ndarray] = {}
+        self.by_word = self.by_word and self.plain and self.prefix
+        self.own = SentencePieceProcessor(model_proto=model)
+        # The ids of known words as 32-bit numbers, and words that the model's own library encodes otherwise.
+        self.known: dict[str, bytes] = {}
+        self.differing: set[str] = set()
         surface = [self._bytes(p) for p in self.proto.pieces]
         # The second half serves for a text's first piece, which loses the blank put before every text.
         self.surface = pa.array(surface + [b.removeprefix(b" ") if self.prefix else b for b in surface], pa.binary())
@@ -87,52 +97,60 @@ class Codec:
             return b""
         return self.proto.trainer_spec.unk_surface.encode() if piece.type == UNKNOWN else piece.piece.replace(MARKER, " ").encode()
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Ids of each whole text; the library encodes them in parallel threads, a bounded amount at a time."""
-        out, start, room = [], 0, BATCH_CHARS
-        for i, text in enumerate(texts):
-            room -= len(text)
-            if room < 0 or i + 1 == len(texts):
-                out += [np.array(e.ids, np.int32) for e in self.tokenizer.encode_batch_fast(texts[start : i + 1], add_special_tokens=False)]
-                start, room = i + 1, BATCH_CHARS
-        return out
-
-    def encode_batch(self, texts: pa.Array) -> pa.Array:
-        """A list of ids for every text of an Arrow string array."""
-        simple = pc.invert(pc.match_substring_regex(texts, f"^ |  |{MARKER}"))
-        if not (self.by_word and self.plain and self.prefix):
-            simple = pc.and_(simple, False)
-        simple = pc.and_(pc.fill_null(simple, False), pc.fill_null(pc.greater(pc.binary_length(texts), 0), False))
-        split = pc.split_pattern(pc.if_else(simple, texts, pa.scalar(None, pa.string())), " ")
-        words = split.flatten().dictionary_encode()
-        units = words.dictionary.to_pylist()
+    def _encode(self, texts: list[str]) -> Iterator[tuple[str, bytes, bool]]:
+        """Each text with its ids and whether the model's own library agrees, a bounded number at a time."""
+        for start in range(0, len(texts), AT_ONCE):
+            part = texts[start : start + AT_ONCE]
+            for text, found, own in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), self.own.encode(part, num_threads=1), strict=True):
+                yield text, array("i", found.ids).tobytes(), found.ids == own
+
+    def _learn(self, words: set[str]) -> None:
         if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = [u for u in units if u not in self.known]
+            self.known = {}
+            self.differing.clear()
+        for word, ids, same in self._encode([w for w in words if w not in self.known]):
+            self.known[word] = ids
+            if not same:
+                self.differing.add(word)
         # An empty word is the blank at a text's end; alone, it would be an empty text.
-        self.known.update(zip(new, self.encode([u or " " for u in new]), strict=True))
-        if "" in self.known:
-            self.known[""] = np.array([self.pieces.index(MARKER)], np.int32)
-        whole = np.flatnonzero(np.asarray(pc.and_(pc.invert(simple), pc.is_valid(texts)).to_numpy(zero_copy_only=False), bool))
-        rest = self.encode([texts[int(i)].as_py() for i in whole])
-        # Lay out the ids: each text is a row of words, or one piece of its own at the end of the table.
-        table = [self.known[u] for u in units] + rest
-        size = np.array([len(t) for t in table], np.int64)
-        flat = np.concatenate(table) if table else np.zeros(0, np.int32)
-        begin = np.cumsum(size) - size
-        n_words = np.asarray(pc.fill_null(pc.list_value_length(split), 0), np.int64)
-        n_words[whole] = 1
-        first = np.cumsum(n_words) - n_words
-        order = np.empty(n_words.sum(), np.int64)
-        own = np.zeros(len(order), bool)
-        own[first[whole]] = True
-        order[own] = len(units) + np.arange(len(whole))
-        order[~own] = np.asarray(words.indices)
-        length = size[order]
-        ends = np.cumsum(length)
-        ids = flat[np.repeat(begin[order] - (ends - length), length) + np.arange(length.sum())]
-        bounds = np.r_[0, ends][np.r_[first, len(order)]].astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(bounds), pa.array(ids, pa.int32()), mask=pc.is_null(texts))
+        self.known[""] = np.int32(self.pieces.index(MARKER)).tobytes()
+
+    def _words(self, text: str) -> Iterator[list[str]]:
+        """The text's words without the blank before each, a bounded number at a time."""
+        text = text.replace(MARKER, " ")
+        if len(text) < LONG_TEXT and "  " not in text and text[0] != " ":
+            yield text.split(" ")
+            return
+        found = UNIT.finditer(" " + text)
+        while words := [m.group()[1:] for m in islice(found, LONG_TEXT // 8)]:
+            yield words
+
+    def _by_word(self, text: str) -> tuple[bytes, bool]:
+        ids, same = [], True
+        for words in self._words(text):
+            if not all(map(self.known.__contains__, words)):
+                self._learn(set(words))
+            ids.append(b"".join(map(self.known.__getitem__, words)))
+            same = same and (not self.differing or self.differing.isdisjoint(words))
+        return b"".join(ids), same
+
+    def encode_batch(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """A list of ids for every text of an Arrow string array, and whether the model's own library gives the same."""
+        values = texts.to_pylist()
+        some = [t for t in values if t]
+        if self.by_word:
+            # Learned for many texts together, so that the library's threads have work.
+            self._learn(set(chain.from_iterable(chain.from_iterable(self._words(t)) for t in some if len(t) < LONG_TEXT)))
+            found = map(self._by_word, some)
+        else:
+            found = ((ids, same) for _, ids, same in self._encode(some))
+        encoded = [next(found) if t else (b"", True) for t in values]
+        if len(self.known) > REMEMBERED or any(len(w) > LONG_WORD for w in self.known):
+            self.known = {w: ids for w, ids in islice(self.known.items(), REMEMBERED) if len(w) <= LONG_WORD}
+        bounds = np.cumsum([0, *[len(ids) // 4 for ids, _ in encoded]]).astype(np.int32)
+        flat = pa.array(np.frombuffer(b"".join(ids for ids, _ in encoded), np.int32))
+        missing = pc.is_null(texts)
+        return pa.ListArray.from_arrays(pa.array(bounds), flat, mask=missing), pa.array([same for _, same in encoded])
 
     def decode_batch(self, ids: pa.Array) -> pa.Array:
         """The text of every list of ids."""
@@ -154,47 +172,46 @@ def shared_codec(model: bytes) -> Codec:
     return Codec(model)
 
 
-def parity_errors(codec: Codec, model: bytes, texts: list[str]) -> list[str]:
-    """The texts that the rebuilt tokenizer encodes unlike the model's own library."""
-    own = SentencePieceProcessor(model_proto=model).encode(texts, num_threads=1)
-    return [t for t, a, b in zip(texts, own, codec.encode_batch(pa.array(texts, pa.string())).to_pylist(), strict=True) if a != b]
-
-
-def _map_column(df: DataFrame, source: str, model: bytes, added: dict[str, T.DataType], compute) -> DataFrame:
+def _map_column(df: DataFrame, source: str, model_file: str, most: int, added: dict[str, T.DataType], compute) -> DataFrame:
+    """``df`` with columns that ``compute`` gives for its ``source`` column, in batches of bounded size."""
+    with open(model_file, "rb") as f:
+        model = f.read()
     rest = [f for f in df.schema.fields if f.name not in added]
-    schema = T.StructType([*rest, *[T.StructField(n, t) for n, t in added.items()]])
-
-    of_text = df.schema[source].dataType == T.StringType()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ.setdefault("RAYON_NUM_THREADS", str(THREADS))
         codec = shared_codec(model)
-        for batch in small_batches(batches, source) if of_text else batches:
-            new = compute(codec, batch.column(batch.schema.get_field_index(source)).cast(batch.schema.field(source).type))
-            yield pa.RecordBatch.from_arrays([*[batch.column(batch.schema.get_field_index(f.name)) for f in rest], *new], [*[f.name for f in rest], *added])
+        for batch in small_batches(batches, source, most):
+            part = dict(zip(batch.schema.names, batch.columns, strict=True))
+            yield pa.RecordBatch.from_arrays([*[part[f.name] for f in rest], *compute(codec, part[source])], [*[f.name for f in rest], *added])
 
-    return df.mapInArrow(run, schema)
+    return df.mapInArrow(run, T.StructType([*rest, *[T.StructField(n, t) for n, t in added.items()]]))
 
 
-def read_model(path: str) -> bytes:
-    with open(path, "rb") as f:
-        return f.read()
+ENCODED = {"ids": T.ArrayType(T.IntegerType()), "n_ids": T.IntegerType(), "parity": T.BooleanType()}
 
 
 def encode_documents(docs: DataFrame, model_file: str, text: str = "text") -> DataFrame:
-    """``docs`` with ``ids`` (the whole text's piece ids) and ``n_ids``."""
-    model = read_model(model_file)
-    sample = docs.select(column(text).alias("t")).filter(F.octet_length("t") <= PARITY_BYTES).limit(PARITY_TEXTS)
-    if wrong := parity_errors(Codec(model), model, [r.t for r in sample.collect()]):
-        raise ValueError(f"the rebuilt tokenizer differs from the model on {len(wrong)} texts, such as {wrong[0][:200]!r}")
+    """``docs`` with ``ids`` (the whole text's piece ids), ``n_ids`` and ``parity``."""
 
-    def ids(codec: Codec, texts: pa.Array) -> list[pa.Array]:
-        found = codec.encode_batch(texts)
-        return [found, pc.list_value_length(found)]
+    def encode(codec: Codec, texts: pa.Array) -> list[pa.Array]:
+        ids, same = codec.encode_batch(texts)
+        return [ids, pc.list_value_length(ids), same]
 
-    return _map_column(docs, text, model, {"ids": T.ArrayType(T.IntegerType()), "n_ids": T.IntegerType()}, ids)
+    return _map_column(docs, text, model_file, SLICE_BYTES, ENCODED, encode)
 
 
 def decode_documents(encoded: DataFrame, model_file: str, ids: str = "ids") -> DataFrame:
     """``encoded`` with the text that its ids stand for, as ``decoded``."""
-    return _map_column(encoded, ids, read_model(model_file), {"decoded": T.StringType()}, lambda codec, found: [codec.decode_batch(found)])
+    return _map_column(encoded, ids, model_file, SLICE_IDS, {"decoded": T.StringType()}, lambda codec, found: [codec.decode_batch(found)])
+
+
+def encode_and_decode(docs: DataFrame, model_file: str, text: str = "text") -> DataFrame:
+    """``encode_documents`` plus ``lossless``: whether the ids decode to exactly the text. Both directions take one step."""
+
+    def both(codec: Codec, texts: pa.Array) -> list[pa.Array]:
+        ids, same = codec.encode_batch(texts)
+        equal = pc.or_(pc.fill_null(pc.equal(codec.decode_batch(ids), texts), False), pc.is_null(texts))
+        return [ids, pc.list_value_length(ids), same, equal]
+
+    return _map_column(docs, text, model_file, SLICE_BYTES, {**ENCODED, "lossless": T.BooleanType()}, both)

@@ -17,9 +17,11 @@ SLICE_BYTES = 8 << 20
 
 
 def small_batches(batches: Iterator[pa.RecordBatch], text: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``most`` bytes of text, to bound a worker's memory; a longer text comes alone."""
+    """The same rows in batches of about ``most`` bytes of text (or list items), to bound a worker's memory; a longer one comes alone."""
     for batch in batches:
-        size = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(batch.column(batch.schema.get_field_index(text))), 0), np.int64))
+        values = batch.column(batch.schema.get_field_index(text))
+        length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+        size = np.cumsum(np.asarray(pc.fill_null(length(values), 0), np.int64))
         start = 0
         while start < batch.num_rows:
             before = size[start - 1] if start else 0

@@ -38,12 +38,27 @@ def test_piece_ids_and_round_trip(spark, documents, texts):
     own = SentencePieceProcessor(model_file=model)
     docs = documents([*enumerate(texts), (-1, None)]).withColumnRenamed("source", "ids")
     encoded = sp.encode_documents(docs, model)
-    assert encoded.columns == ["doc_id", "text", "lang", "n_chars", "ids", "n_ids"]
+    assert encoded.columns == ["doc_id", "text", "lang", "n_chars", "ids", "n_ids", "parity"]
     got = {r.doc_id: r for r in sp.decode_documents(encoded, model).collect()}
     assert got[-1].ids is None and got[-1].decoded is None
     for i, text in enumerate(texts):
         assert got[i].ids == own.encode(text) and got[i].n_ids == len(got[i].ids)
-        assert got[i].decoded == text.replace("▁", " ")
+        assert got[i].decoded == text.replace("▁", " ") and got[i].parity
+    both = {r.doc_id: r.lossless for r in sp.encode_and_decode(docs, model).collect()}
+    assert both == {-1: True, **{i: "▁" not in t for i, t in enumerate(texts)}}
+    assert sp.encode_and_decode(docs.limit(0), model).count() == 0
+
+
+def test_long_texts_and_forgotten_words(texts, monkeypatch):
+    for name, value in (("LONG_TEXT", 800), ("REMEMBERED", 30), ("LONG_WORD", 5), ("AT_ONCE", 7)):
+        monkeypatch.setattr(sp, name, value)
+    with open(tokenizer_file(PIECE_MODEL), "rb") as f:
+        codec = sp.Codec(f.read())
+    some = [*texts[:60], " ".join(texts[20:40]) + "  end  "]
+    for part in (some[:30], some[30:]):
+        ids, same = codec.encode_batch(pa.array(part))
+        assert ids.to_pylist() == codec.own.encode(part) and all(same.to_pylist())
+    assert len(codec.known) <= 31
 
 
 def test_unigram_model_with_normaliser_and_bytes_that_are_no_text():
@@ -55,5 +70,7 @@ def test_unigram_model_with_normaliser_and_bytes_that_are_no_text():
         proto.pieces.add(piece=piece, score=score, type=kind)
     model = proto.SerializeToString()
     texts = ["ab", " a  b ab ", "é a", "", "bab aab"]
-    assert sp.parity_errors(sp.Codec(model), model, texts) == []
+    codec = sp.Codec(model)
+    ids, same = codec.encode_batch(pa.array(texts))
+    assert ids.to_pylist() == codec.own.encode(texts) and all(same.to_pylist())
     assert sp.Codec(model).decode_batch(pa.array([[1 + 0xFF, 258]], pa.list_(pa.int32()))).to_pylist() == ["�a"]
