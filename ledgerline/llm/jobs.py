@@ -11,11 +11,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import decontamination, jaccard_join, language_id, line_dedup, quality_rules, sentencepiece_codec, sharding, token_counts, toxicity, warc
+from ledgerline.llm import byte_bpe, decontamination, jaccard_join, language_id, line_dedup, quality_rules, sentencepiece_codec, sharding, token_counts, toxicity, warc
 from ledgerline.llm.labelled import bucket, labelled_sample
 from ledgerline.llm.tables import corpus_table
 
 BYTE_BPE = "byte_bpe_50k.json"
+BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 PIECE_MODEL = "piece_bpe_32k.model"
 TOKEN_LIMIT = 512
 N_SHARDS = 24
@@ -99,6 +100,13 @@ def encode_and_decode(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     return sentencepiece_codec.encode_and_decode(docs, tokenizer_file(PIECE_MODEL, tokenizer_dir)).select("doc_id", "n_ids", "lossless", "parity", "ids")
 
 
+def encode_bytes(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's number of byte-level BPE tokens, with digests of its ids and of the bytes that they decode to."""
+    docs = corpus_table(spark, tables_dir, "documents", "doc_id", "text")
+    found = byte_bpe.encode_and_decode(docs, tokenizer_file(BYTE_RANKS, tokenizer_dir))
+    return found.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def link_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's number of shingles and the component of near duplicates it belongs to."""
     return jaccard_join.near_duplicates(corpus_table(spark, tables_dir, "documents", "doc_id", "text"))

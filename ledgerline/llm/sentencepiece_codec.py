@@ -24,7 +24,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import chain, islice
 
 import numpy as np
@@ -36,7 +36,7 @@ from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
 
-from ledgerline.llm.words import small_batches
+from ledgerline.llm.words import map_column
 
 MARKER = "▁"
 REMEMBERED = 100_000
@@ -173,19 +173,14 @@ def shared_codec(model: bytes) -> Codec:
 
 
 def _map_column(df: DataFrame, source: str, model_file: str, most: int, added: dict[str, T.DataType], compute) -> DataFrame:
-    """``df`` with columns that ``compute`` gives for its ``source`` column, in batches of bounded size."""
     with open(model_file, "rb") as f:
         model = f.read()
-    rest = [f for f in df.schema.fields if f.name not in added]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def start():
         os.environ.setdefault("RAYON_NUM_THREADS", str(THREADS))
-        codec = shared_codec(model)
-        for batch in small_batches(batches, source, most):
-            part = dict(zip(batch.schema.names, batch.columns, strict=True))
-            yield pa.RecordBatch.from_arrays([*[part[f.name] for f in rest], *compute(codec, part[source])], [*[f.name for f in rest], *added])
+        return partial(compute, shared_codec(model))
 
-    return df.mapInArrow(run, T.StructType([*rest, *[T.StructField(n, t) for n, t in added.items()]]))
+    return map_column(df, source, most, added, start)
 
 
 ENCODED = {"ids": T.ArrayType(T.IntegerType()), "n_ids": T.IntegerType(), "parity": T.BooleanType()}

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 NOT_ALPHANUMERIC = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -31,6 +33,23 @@ def small_batches(batches: Iterator[pa.RecordBatch], text: str, most: int = SLIC
             start = end
 
 
+def map_column(df: DataFrame, source: str, most: int, added: dict[str, T.DataType], start: Callable[[], Callable[[pa.Array], list[pa.Array]]]) -> DataFrame:
+    """``df`` with the ``added`` columns, computed from its ``source`` column in batches of bounded size.
+
+    Each task calls ``start`` once for the function that computes them. Columns
+    that have an added name are replaced.
+    """
+    rest = [f for f in df.schema.fields if f.name not in added]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compute = start()
+        for batch in small_batches(batches, source, most):
+            part = dict(zip(batch.schema.names, batch.columns, strict=True))
+            yield pa.RecordBatch.from_arrays([*[part[f.name] for f in rest], *compute(part[source])], [*[f.name for f in rest], *added])
+
+    return df.mapInArrow(run, T.StructType([*rest, *[T.StructField(n, t) for n, t in added.items()]]))
+
+
 def flat_words(texts: pa.Array, between: str = WHITE_SPACE, lower: bool = True) -> tuple[pa.Array, np.ndarray]:
     """All words in order, and the number of words of each text (0 for null)."""
     split = pc.split_pattern_regex(pc.ascii_lower(texts) if lower else texts, between)
