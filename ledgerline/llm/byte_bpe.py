@@ -22,8 +22,9 @@ from __future__ import annotations
 
 import base64
 import re
+from array import array
 from functools import lru_cache
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -48,13 +49,14 @@ NEWER = (
 )
 SPLIT = regex.compile(PATTERN.format(letter=r"\p{L}", digit=r"\p{N}", other=r"\p{L}\p{N}"))
 SPLIT_ASCII = re.compile(PATTERN.format(letter="[A-Za-z]", digit="[0-9]", other="A-Za-z0-9"), re.ASCII)
-HAS_NEWER = regex.compile(f"[{NEWER}]")
+HAS_NEWER = re.compile(f"[{NEWER}]")
 SPLIT_NEWER = regex.compile(PATTERN.format(letter=rf"[\p{{L}}--[{NEWER}]]", digit=rf"[\p{{N}}--[{NEWER}]]", other=rf"[[\p{{L}}\p{{N}}]--[{NEWER}]]"), regex.V1)
 
 TO_CHARACTERS = {byte: 0x100 + byte for byte in range(256)}
 TO_BYTES = {character: byte for byte, character in TO_CHARACTERS.items()}
-REMEMBERED = 200_000
+REMEMBERED = 500_000
 LONG_PRE_TOKEN = 64
+LONG_TEXT = 1 << 20
 AT_ONCE = 100_000
 SLICE_BYTES = 2 << 20
 SLICE_PACKED = 2 << 20
@@ -66,6 +68,13 @@ def as_characters(data: bytes) -> str:
     return data.decode("latin-1").translate(TO_CHARACTERS)
 
 
+def pre_token_pattern(text: str) -> re.Pattern | regex.Pattern:
+    """The vocabulary's split pattern, in the fastest form that is right for this text."""
+    if text.isascii():
+        return SPLIT_ASCII
+    return SPLIT_NEWER if HAS_NEWER.search(text) else SPLIT
+
+
 def piece_model(rank_file: bytes) -> bytes:
     """The SentencePiece model of a rank file, whose lines hold a token in base64 and its rank."""
     ranks = sorted((int(rank), base64.b64decode(token)) for token, rank in map(bytes.split, rank_file.splitlines()))
@@ -81,40 +90,39 @@ def piece_model(rank_file: bytes) -> bytes:
     return model.SerializeToString()
 
 
-class PreTokenIds(dict):
-    """Pre-token to packed ids; unknown ones are encoded when first asked for."""
-
-    def __init__(self, model: bytes):
-        super().__init__()
-        self.pieces = SentencePieceProcessor(model_proto=model)
-
-    def __missing__(self, pre_token: str) -> bytes:
-        ids = np.array(self.pieces.encode(as_characters(pre_token.encode())), "<u4").tobytes()
-        if len(pre_token) <= LONG_PRE_TOKEN:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[pre_token] = ids
-        return ids
-
-
 class ByteCodec:
     """Encodes text and decodes ids with a model made by ``piece_model``."""
 
     def __init__(self, model: bytes):
-        self.known = PreTokenIds(model)
-        pieces = self.known.pieces
-        self.tokens = pa.array([pieces.id_to_piece(i).translate(TO_BYTES).encode("latin-1") for i in range(pieces.get_piece_size() - 1)], pa.binary())
-
-    def encode(self, text: str | None) -> bytes:
-        """The packed ids of a whole text."""
-        text = text or ""
-        split = SPLIT_ASCII if text.isascii() else SPLIT_NEWER if HAS_NEWER.search(text) else SPLIT
-        if len(text) < AT_ONCE:
-            return b"".join(map(self.known.__getitem__, split.findall(text)))
-        found, parts = split.finditer(text), []
-        while part := b"".join(self.known[m.group()] for m in islice(found, AT_ONCE)):
-            parts.append(part)
-        return b"".join(parts)
+        self.pieces = SentencePieceProcessor(model_proto=model)
+        # Pre-token to packed ids.
+        self.known: dict[str, bytes] = {}
+        self.tokens = pa.array([self.pieces.id_to_piece(i).translate(TO_BYTES).encode("latin-1") for i in range(self.pieces.get_piece_size() - 1)], pa.binary())
+
+    def _learn(self, pre_tokens: set[str]) -> None:
+        new = [p for p in pre_tokens if p not in self.known]
+        encoded = self.pieces.encode([as_characters(p.encode()) for p in new], num_threads=1)
+        self.known.update((p, array("I", ids).tobytes()) for p, ids in zip(new, encoded, strict=True))
+
+    def _forget(self) -> None:
+        if len(self.known) > REMEMBERED:
+            self.known = dict(islice(((p, ids) for p, ids in self.known.items() if len(p) <= LONG_PRE_TOKEN), REMEMBERED // 2))
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The packed ids of each whole text. Long texts are worked off a bounded number of pre-tokens at a time."""
+        split = [pre_token_pattern(t).findall(t) if t and len(t) < LONG_TEXT else [] for t in texts]
+        self._learn(set(chain.from_iterable(split)))
+        found = [b"".join(map(self.known.__getitem__, pre_tokens)) for pre_tokens in split]
+        for i, text in enumerate(texts):
+            if text and len(text) >= LONG_TEXT:
+                matches, parts = pre_token_pattern(text).finditer(text), []
+                while part := [m.group() for m in islice(matches, AT_ONCE)]:
+                    self._forget()
+                    self._learn(set(part))
+                    parts.append(b"".join(map(self.known.__getitem__, part)))
+                found[i] = b"".join(parts)
+        self._forget()
+        return found
 
     def decode_batch(self, packed: pa.Array) -> pa.Array:
         """The bytes that each row of packed ids stands for."""
@@ -137,7 +145,7 @@ def read_ranks(path: str) -> bytes:
 
 
 def _encoded(codec: ByteCodec, texts: pa.Array) -> list[pa.Array]:
-    ids = pa.array([codec.encode(t) for t in texts.to_pylist()], pa.binary())
+    ids = pa.array(codec.encode(texts.to_pylist()), pa.binary())
     return [ids, pa.array(np.asarray(pc.binary_length(ids), np.int64) // 4)]
 
 

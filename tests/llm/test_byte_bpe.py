@@ -44,15 +44,15 @@ def test_ids_and_round_trip(spark, documents, texts, library):
 
 
 def test_every_token_and_forgotten_pre_tokens(texts, library, monkeypatch):
-    for name, value in (("REMEMBERED", 20), ("LONG_PRE_TOKEN", 6), ("AT_ONCE", 50)):
+    for name, value in (("REMEMBERED", 20), ("LONG_PRE_TOKEN", 6), ("LONG_TEXT", 900), ("AT_ONCE", 50)):
         monkeypatch.setattr(byte_bpe, name, value)
     codec = byte_bpe.ByteCodec(byte_bpe.read_ranks(tokenizer_file(BYTE_RANKS)))
     assert codec.tokens.to_pylist() == [library.decode_single_token_bytes(i) for i in range(library.n_vocab)]
     for i in range(0, library.n_vocab, 7):
         token = library.decode_single_token_bytes(i)
-        assert codec.known.pieces.encode(byte_bpe.as_characters(token)) == [i]
-    for text in texts[:80]:
-        assert np.frombuffer(codec.encode(text), "<u4").tolist() == library.encode_ordinary(text)
+        assert codec.pieces.encode(byte_bpe.as_characters(token)) == [i]
+    for part in (texts[:40], texts[40:80]):
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in codec.encode(part)] == library.encode_ordinary_batch(part)
     assert len(codec.known) <= 20
 
 
