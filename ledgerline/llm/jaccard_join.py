@@ -8,13 +8,18 @@ a link:
 1. Equal sets are one row of the matrix from the start.
 2. A column with a single row adds to no pair. Linked sets share at least the
    threshold's part of either one, so a row with fewer shared columns than that
-   is dropped. ``shared_columns`` counts them by blocks of columns.
+   is dropped. ``shared_columns`` counts them by blocks of columns, whose number
+   follows the amount of text.
 3. The remaining rows are ordered by a hash of their least shingle, which brings
-   similar sets together, and cut into blocks of bounded size. A row visits another
-   block only if they share one of the row's first shingles: two linked sets
-   cannot differ in all of these. The order goes from rare shingles to frequent ones.
-4. Each block multiplies its rows and visitors, row by row, starting from a
-   row's rarest columns. Rows that already hang together are not compared again.
+   similar sets together, and cut into blocks of bounded size. Two linked sets
+   cannot differ in all of their first shingles. The order goes from rare
+   shingles to frequent ones.
+4. Each block multiplies its rows, row by row, starting from a row's rarest
+   columns. Rows that already hang together are not compared again. For each
+   first shingle, one row of every block visits the block with most of them.
+   That joins what is one group of copies, however many blocks it fills.
+5. Only where rows with a common first shingle are still apart after that, they
+   visit the other blocks themselves.
 
 The result needs the links' connected components only, so a block returns one
 row for each linked document, however many pairs there are.
@@ -34,6 +39,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,6 +54,8 @@ SHINGLE = 5
 PERCENT = 75
 HASH_BITS = 50
 BLOCK_SHINGLES = 1_000_000
+# Text whose shingles are counted in one block of columns.
+COLUMN_BLOCK_BYTES = 16 << 20
 # Shingling needs about 25 times the text's bytes for a moment.
 SLICE_BYTES = 3 << 20
 FREQUENT_FROM = 3
@@ -94,8 +103,9 @@ def at_least(size: np.ndarray, percent: int) -> np.ndarray:
 
 
 def _column_blocks(batches: Iterator[pa.RecordBatch], text: str, bits: int) -> Iterator[pa.RecordBatch]:
-    """For every column block, which rows of this batch have an entry there. Columns with several rows here are settled here."""
-    for batch in small_batches(batches, text, SLICE_BYTES):
+    """For every slice of documents and column block, which sets have an entry there. Columns with several rows here are settled here."""
+    task = TaskContext.get().partitionId() << 32
+    for number, batch in enumerate(small_batches(batches, text, SLICE_BYTES)):
         shingles, sizes = shingle_sets(batch.column(1))
         names = set_names(shingles, sizes)
         _, once = np.unique(names, return_index=True)
@@ -109,80 +119,101 @@ def _column_blocks(batches: Iterator[pa.RecordBatch], text: str, bits: int) -> I
         length = np.diff(np.r_[start, len(column_of)])
         shared = np.bincount(owner[np.repeat(length > 1, length)], minlength=len(sizes))
         ids = batch.column(0)
-        rows = [{"block": int(abs(names[0]) % (1 << bits)) if len(names) else 0, "ids": ids.to_pylist(), "sizes": sizes.tolist(), "names": names.tolist(), "shared": shared.tolist()}]
+        rows = [{"slice": task + number, "block": number % (1 << bits), "ids": ids.to_pylist(), "sizes": sizes.tolist(), "names": names.tolist(), "shared": shared.tolist()}]
         # A column that is settled here still has to be made known to the others.
-        single = np.where(length > 1, -1, owner[start])
+        single = np.where(length > 1, -1, owner[start]).astype(np.int32)
         shift = HASH_BITS - bits
         heads = column_of[start]
         cut = np.searchsorted(heads, np.arange((1 << bits) + 1, dtype=np.uint64) << np.uint64(shift))
         print_of = ((heads & np.uint64((1 << shift) - 1)) >> np.uint64(max(0, shift - 32))).astype(np.uint32)
         for block in range(1 << bits):
             part = slice(cut[block], cut[block + 1])
-            owners, place = np.unique(single[part], return_inverse=True)
-            rows.append({"block": block, "names": np.where(owners < 0, 0, names[owners]).tolist(), "known": bool(len(owners) and owners[0] < 0), "owner": place.astype(np.uint16).tobytes(), "columns": print_of[part].tobytes()})
-        yield pa.RecordBatch.from_pylist(rows, pa.schema(_blocks_schema(ids.type)))
+            if part.stop > part.start:
+                rows.append({"slice": task + number, "block": block, "owner": single[part].tobytes(), "columns": print_of[part].tobytes()})
+        yield pa.RecordBatch.from_pylist(rows, pa.schema(_slice_schema(ids.type, [("block", pa.int32()), ("columns", pa.binary())])))
 
 
-def _blocks_schema(id_type: pa.DataType) -> list[tuple[str, pa.DataType]]:
+def _slice_schema(id_type: pa.DataType, more: list[tuple[str, pa.DataType]]) -> list[tuple[str, pa.DataType]]:
     numbers = pa.list_(pa.int64())
-    return [("block", pa.int32()), ("ids", pa.list_(id_type)), ("sizes", numbers), ("names", numbers), ("shared", numbers), ("known", pa.bool_()), ("owner", pa.binary()), ("columns", pa.binary())]
+    return [("slice", pa.int64()), ("ids", pa.list_(id_type)), ("sizes", numbers), ("names", numbers), ("shared", numbers), ("owner", pa.binary()), *more]
 
 
 def _count_shared(table: pa.Table) -> pa.Table:
-    """The documents of this block's rows, and for each set how many of the block's columns it shares with others."""
-    rows = table.to_pylist()
-    ids, names, sizes, shared = [], [], [], []
-    owners, columns, all_names, offset = [], [], [], 0
-    for r in rows:
-        if r["ids"] is not None:
-            ids += r["ids"]
-            names += r["names"]
-            sizes += r["sizes"]
-            shared += r["shared"]
-            continue
-        place = np.frombuffer(r["owner"], np.uint16).astype(np.int64)
-        owners.append(np.where((place == 0) & r["known"], -1, place + offset))
-        columns.append(np.frombuffer(r["columns"], np.uint32))
-        all_names.append(np.array(r["names"], np.int64))
-        offset += len(r["names"])
-    out_ids, out = pa.array(ids, table.schema.field("ids").type.value_type), [np.array(x, np.int64) for x in (names, sizes, shared)]
-    if offset:
-        owner, column_of = np.concatenate(owners), np.concatenate(columns)
+    """For each slice, how many of this block's columns its sets share with other slices, as pairs of set and count. Rows about documents pass through."""
+    about = pc.is_valid(table["ids"])
+    entries = table.filter(pc.invert(about))
+    owners = [np.frombuffer(x.as_py(), np.int32) for x in entries["owner"]]
+    found = []
+    if owners:
+        owner, column_of = np.concatenate(owners), np.concatenate([np.frombuffer(x.as_py(), np.uint32) for x in entries["columns"]])
         order = np.argsort(column_of)
-        column_of, owner = column_of[order], owner[order]
-        start = np.flatnonzero(np.r_[True, column_of[1:] != column_of[:-1]])
-        length = np.diff(np.r_[start, len(column_of)])
-        several = owner[np.repeat(length > 1, length)]
-        count = np.bincount(several[several >= 0], minlength=offset)
-        some = count > 0
-        zeros = np.zeros(some.sum(), np.int64)
-        out = [np.r_[a, b] for a, b in zip(out, (np.concatenate(all_names)[some], zeros, count[some]), strict=True)]
-        out_ids = pa.concat_arrays([out_ids, pa.nulls(int(some.sum()), out_ids.type)])
-    is_document = pa.array(np.arange(len(out[0])) < len(ids))
-    return pa.table([out_ids, *[pa.array(x) for x in out], is_document], ["id", "name", "size", "shared", "document"])
+        edge = np.flatnonzero(np.r_[True, np.diff(column_of[order]) != 0, True])
+        several = np.zeros(len(owner), bool)
+        several[order] = np.repeat(np.diff(edge) > 1, np.diff(edge))
+        counted = several & (owner >= 0)
+        end = 0
+        for part in owners:
+            start, end = end, end + len(part)
+            found.append(np.stack(np.unique_counts(part[counted[start:end]])).astype(np.int32).tobytes())
+    counts = pa.table([entries["slice"], *[pa.nulls(len(found), table.schema.field(n).type) for n in ("ids", "sizes", "names", "shared")], pa.array(found, pa.binary())], ["slice", "ids", "sizes", "names", "shared", "owner"])
+    return pa.concat_tables([table.filter(about).select(counts.column_names), counts.filter(pa.array([bool(f) for f in found], pa.bool_()))])
+
+
+def _add_counts(table: pa.Table) -> pa.Table:
+    """The documents of a slice, each with its set's name, size and number of shared columns."""
+    about = table.filter(pc.is_valid(table["ids"]))
+    names, sizes, shared = (np.array(about[c][0].values, np.int64) for c in ("names", "sizes", "shared"))
+    for counts in table["owner"].drop_null():
+        owner, n = np.frombuffer(counts.as_py(), np.int32).reshape(2, -1)
+        shared[owner] += n
+    return pa.table([about["ids"][0].values, pa.array(names), pa.array(sizes), pa.array(shared)], ["id", "name", "size", "shared"])
 
 
 def shared_columns(docs: DataFrame) -> DataFrame:
-    """``id, name, size, shared, document``: each document with its set's name and size, and partial counts of shared columns by name."""
+    """``id, name, size, shared``: each document with its set's name and size, and how many columns the set shares with others."""
     id_type = docs.schema.fields[0].dataType
-    bits = max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length() - 1)
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = max(3, int(size // COLUMN_BLOCK_BYTES).bit_length())
     long = T.ArrayType(T.LongType())
-    blocks = T.StructType().add("block", "integer").add("ids", T.ArrayType(id_type)).add("sizes", long).add("names", long).add("shared", long).add("known", "boolean").add("owner", "binary").add("columns", "binary")
-    result = T.StructType().add("id", id_type).add("name", "long").add("size", "long").add("shared", "long").add("document", "boolean")
-    return docs.mapInArrow(lambda b: _column_blocks(b, "text", bits), blocks).groupBy("block").applyInArrow(_count_shared, result)
+    counts = T.StructType().add("slice", "long").add("ids", T.ArrayType(id_type)).add("sizes", long).add("names", long).add("shared", long).add("owner", "binary")
+    entries = T.StructType([*counts.fields]).add("block", "integer").add("columns", "binary")
+    result = T.StructType().add("id", id_type).add("name", "long").add("size", "long").add("shared", "long")
+    counted = docs.mapInArrow(lambda b: _column_blocks(b, "text", bits), entries).groupBy("block").applyInArrow(_count_shared, counts)
+    return counted.groupBy("slice").applyInArrow(_add_counts, result)
+
+
+class Groups:
+    """Rows that hang together; merging moves the smaller groups' rows only."""
+
+    def __init__(self, names: np.ndarray):
+        _, self.of = np.unique(names, return_inverse=True)
+        self.rows: dict[int, list[int]] = {}
+        for row, group in enumerate(self.of.tolist()):
+            self.rows.setdefault(group, []).append(row)
 
+    def merge(self, rows: np.ndarray) -> None:
+        groups = np.unique(self.of[rows]).tolist()
+        largest = max(groups, key=lambda g: len(self.rows[g]))
+        for group in groups:
+            if group != largest:
+                moved = self.rows.pop(group)
+                self.of[moved] = largest
+                self.rows[largest] += moved
 
-def multiply(sizes: np.ndarray, lists: list[np.ndarray], visitor: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+
+def multiply(sizes: np.ndarray, lists: list[np.ndarray], visitor: np.ndarray, percent: int, roots: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Each row's group after linking the rows of a block, and whether it has a link.
 
-    A row's partners must share one of its rarest columns, so only those are
-    looked up, and only partners that do not hang together with it yet are
-    compared. Visitors meet each other in their own blocks, not here.
+    A row's partners must have one of its rarest columns among their own rarest,
+    so only those are looked up, and only partners that do not hang together with
+    it yet are compared. Visitors meet each other in their own blocks, not here.
+    With ``roots``, the groups so far, residents have met before and only visitors
+    are compared with them.
     """
     n = len(sizes)
-    group, linked = np.arange(n), np.zeros(n, bool)
+    groups, linked = Groups(np.arange(n) if roots is None else roots), np.zeros(n, bool)
     if n < 2:
-        return group, linked
+        return groups.of, linked
     # Numbers of 4 bytes, and no array kept longer than needed: this is the largest thing that a worker holds.
     entry = np.concatenate(lists)
     row = np.repeat(np.arange(n, dtype=np.int32), [len(x) for x in lists])
@@ -195,32 +226,39 @@ def multiply(sizes: np.ndarray, lists: list[np.ndarray], visitor: np.ndarray, pe
     columns = np.repeat(np.arange(len(start), dtype=np.int32), length)
     by_row = np.lexsort((length[columns].astype(np.int32), row))
     columns = columns[by_row]
-    bounds = np.r_[0, np.cumsum(np.bincount(row, minlength=n))]
     del by_row
+    bounds = np.r_[0, np.cumsum(np.bincount(row, minlength=n))]
     first = sizes - at_least(sizes, percent) + 1
-
-    def rows_of(chosen: np.ndarray) -> np.ndarray:
-        take = length[chosen]
-        return row[np.repeat(start[chosen] - (np.cumsum(take) - take), take) + np.arange(take.sum())]
-
+    # The same matrix with each row's rarest columns only.
+    rare = np.concatenate([columns[a : a + k] for a, k in zip(bounds[:-1].tolist(), first.tolist(), strict=True)])
+    order = np.argsort(rare, kind="stable")
+    rare_row = np.repeat(np.arange(n, dtype=np.int32), np.minimum(first, np.diff(bounds)))[order]
+    rare_start = np.searchsorted(rare[order], np.arange(len(start) + 1))
+    del rare, order
+
+    def rows_of(chosen: np.ndarray, rows: np.ndarray, begin: np.ndarray, take: np.ndarray) -> np.ndarray:
+        take = take[chosen]
+        return rows[np.repeat(begin[chosen] - (np.cumsum(take) - take), take) + np.arange(take.sum())]
+
+    rare_length = np.diff(rare_start)
     for x in range(n):
         own = columns[bounds[x] : bounds[x + 1]]
         rarest = own[: first[x]]
-        near = np.unique(rows_of(rarest[length[rarest] > 1]))
-        near = near[(group[near] != group[x]) & (100 * np.minimum(sizes[near], sizes[x]) >= percent * np.maximum(sizes[near], sizes[x]))]
-        if visitor[x]:
-            near = near[~visitor[near]]
+        near = np.unique(rows_of(rarest[rare_length[rarest] > 1], rare_row, rare_start, rare_length))
+        near = near[(groups.of[near] != groups.of[x]) & (100 * np.minimum(sizes[near], sizes[x]) >= percent * np.maximum(sizes[near], sizes[x]))]
+        if visitor[x] or roots is not None:
+            near = near[visitor[near] != visitor[x]]
         if not len(near):
             continue
         if len(near) <= FEW:
             overlap = np.array([np.count_nonzero(lists[x][np.minimum(np.searchsorted(lists[x], lists[y]), len(lists[x]) - 1)] == lists[y]) for y in near])
         else:
-            overlap = np.bincount(rows_of(own), minlength=n)[near]
+            overlap = np.bincount(rows_of(own, row, start, length), minlength=n)[near]
         close = near[100 * overlap >= percent * (sizes[near] + sizes[x] - overlap)]
         if len(close):
             linked[x] = linked[close] = True
-            group[np.isin(group, group[close])] = group[x]
-    return group, linked
+            groups.merge(np.append(close, x))
+    return groups.of, linked
 
 
 def _link_block(table: pa.Table, percent: int) -> pa.Table:
@@ -230,8 +268,11 @@ def _link_block(table: pa.Table, percent: int) -> pa.Table:
     table = table.take(pa.array(once))
     names, sizes = names[once], np.array(table["size"], np.int64)
     lists = [np.array(x.values, np.int64) for x in table["shingles"]]
-    group, linked = multiply(sizes, lists, np.array(table["visits"], bool), percent)
-    return pa.table([pa.array(names[linked]), pa.array(names[group[linked]])], ["u", "v"])
+    roots = np.array(table["root"], np.int64) if "root" in table.column_names else None
+    group, linked = multiply(sizes, lists, np.array(table["visits"], bool), percent, roots)
+    # Each linked row points to one row of its group.
+    _, one, place = np.unique(group, return_index=True, return_inverse=True)
+    return pa.table([pa.array(names[linked]), pa.array(names[one[place]][linked])], ["u", "v"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -242,8 +283,9 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(set_names(shingles, sizes)), pa.array(sizes), lists], ["name", "size", "shingles"])
 
 
-def _visits(rows: DataFrame, percent: int) -> DataFrame:
-    """``name, block``: the other blocks that each row has to visit."""
+def _first_shingles(rows: DataFrame, percent: int) -> DataFrame:
+    """``name, block, s``: the shingles of each row of which any set linked to it has at least one."""
+
     def common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values, n = np.unique_counts(np.array(batch.column(0).flatten(), np.int64))
@@ -268,19 +310,58 @@ def _visits(rows: DataFrame, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(names[row[chosen]]), pa.array(blocks[row[chosen]]), pa.array(values[order][chosen])], ["name", "block", "s"])
 
     first = rows.select("name", "block", "size", "shingles").mapInArrow(first_shingles, "name long, block long, s long")
-    first = stored(first, "first-shingles")
-    # Where two blocks share a shingle, the rows of the block with fewer of them go to the other.
-    held = first.groupBy("s", "block").agg(F.count(F.lit(1)).alias("n")).groupBy("s").agg(F.collect_list(F.struct("n", "block")).alias("blocks")).filter("size(blocks) > 1")
-    met = first.join(held, "s").withColumn("own", F.expr("filter(blocks, b -> b.block = block)[0]"))
-    return met.select("name", F.explode(F.expr("filter(blocks, b -> b > own)")).alias("b")).select("name", F.col("b.block").alias("block")).distinct()
+    return stored(first, "first-shingles")
+
+
+def _envoys(first: DataFrame) -> DataFrame:
+    """``name, block``: for each first shingle, one row of every block goes to the block with most rows that have it."""
+    held = first.groupBy("s", "block").agg(F.count(F.lit(1)).alias("n"), F.min("name").alias("name"))
+    most = held.groupBy("s").agg(F.max(F.struct("n", "block")).alias("to"), F.count(F.lit(1)).alias("blocks")).filter("blocks > 1")
+    return held.join(most, "s").filter("block <> to.block").select("name", F.col("to.block").alias("block")).distinct()
+
+
+def _apart(first: DataFrame, roots: DataFrame) -> DataFrame:
+    """``name, root, block, to``: rows with a common first shingle that do not hang together yet, and the blocks they have to visit.
+
+    Where two blocks share a shingle, the rows of the block with fewer of them go to the other.
+    """
+    rooted = first.join(roots.select(F.col("node").alias("name"), "root"), "name", "left").withColumn("root", F.coalesce("root", "name"))
+    several = rooted.groupBy("s").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high").select("s")
+    rooted = stored(rooted.join(several, "s"), "apart")
+    held = rooted.groupBy("s", "block").agg(F.count(F.lit(1)).alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
+    blocks = held.groupBy("s").agg(F.collect_list(F.struct("n", "block", "low", "high")).alias("blocks")).filter("size(blocks) > 1")
+    to = F.expr("filter(blocks, b -> b > filter(blocks, o -> o.block = block)[0] AND (b.low <> root OR b.high <> root)).block")
+    return rooted.join(blocks, "s").select("name", "root", "block", to.alias("to")).filter("size(to) > 0").select("name", "root", "block", F.explode("to").alias("to")).distinct()
+
+
+def _linked_rows(rows: DataFrame, n_blocks: int, percent: int) -> DataFrame:
+    """``node, root`` of all rows with links."""
+
+    def link(residents: DataFrame, visitors: DataFrame) -> DataFrame:
+        both = residents.withColumn("visits", F.lit(False)).unionByName(visitors.withColumn("visits", F.lit(True)))
+        return both.groupBy("block").applyInArrow(lambda t: _link_block(t, percent), "u long, v long")
+
+    if n_blocks == 1:
+        return connected_components(link(rows, rows.limit(0)))
+    first = _first_shingles(rows, percent)
+    roots = connected_components(link(rows, rows.drop("block").join(_envoys(first), "name")))
+    visits = stored(_apart(first, roots), "visits")
+    if visits.isEmpty():
+        return roots
+    # Only blocks that get visitors take part again.
+    sets = rows.join(roots.withColumnRenamed("node", "name"), "name", "left").withColumn("root", F.coalesce("root", "name"))
+    residents = sets.join(visits.select(F.col("to").alias("block")).distinct(), "block", "left_semi")
+    visitors = sets.drop("block").join(visits.select("name", F.col("to").alias("block")).distinct(), "name")
+    more = link(residents, visitors)
+    return connected_components(more.unionByName(roots.select(F.col("node").alias("u"), F.col("root").alias("v"))))
 
 
 def near_duplicates(docs: DataFrame, percent: int = PERCENT, doc_id: str = "doc_id", text: str = "text", block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs``: the size of its set and the least id among all documents reachable by links."""
     texts = docs.select(column(doc_id).alias("id"), column(text).alias("text"))
     found = stored(shared_columns(texts), "shared-columns")
-    documents = found.filter("document").select("id", F.when(F.col("size") > 0, F.col("name")).alias("name"), "size")
-    classes = found.groupBy("name").agg(F.max("size").alias("size"), F.min("id").alias("id"), F.sum("shared").alias("shared"))
+    documents = found.select("id", F.when(F.col("size") > 0, F.col("name")).alias("name"), "size")
+    classes = found.groupBy("name").agg(F.max("size").alias("size"), F.min("id").alias("id"), F.max("shared").alias("shared"))
     chosen = stored(classes.filter(F.expr(f"size > 0 AND 100 * shared >= {percent} * size")).select("id", F.col("name").alias("chosen"), "size"), "rows")
     n_rows, total = chosen.agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first()
     roots = None
@@ -290,12 +371,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, doc_id: str = "doc_
         n_blocks = total // block_shingles + 1
         rows = rows.repartitionByRange(n_blocks, F.xxhash64(F.array_min("shingles")), F.col("name")).withColumn("block", F.spark_partition_id().cast("long"))
         rows = stored(rows, "row-blocks")
-        residents = rows.withColumn("visits", F.lit(False))
-        if n_blocks > 1:
-            visitors = rows.drop("block").join(_visits(rows, percent), "name").withColumn("visits", F.lit(True))
-            residents = residents.unionByName(visitors)
-        edges = residents.groupBy("block").applyInArrow(lambda t: _link_block(t, percent), "u long, v long")
-        roots = connected_components(edges)
+        roots = _linked_rows(rows, n_blocks, percent)
     rooted = documents.withColumn("root", F.col("name"))
     if roots is not None:
         rooted = with_lookup(documents, ["name"], roots.withColumnRenamed("node", "name"), F.col("id")).withColumn("root", F.coalesce("root", "name"))

@@ -4,6 +4,9 @@ import random
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from ledgerline.llm import jaccard_join
 from ledgerline.llm.jaccard_join import near_duplicates
 
 
@@ -52,3 +55,31 @@ def test_repeated_rows_and_empty_table(spark, documents):
     got = near_duplicates(documents([(4, text), (4, text), (2, text + " end"), (7, None), (7, None)])).collect()
     assert sorted(tuple(r) for r in got) == [(2, 37, 2), (4, 36, 2), (4, 36, 2), (7, 0, 7), (7, 0, 7)]
     assert near_duplicates(documents([])).count() == 0
+
+
+def test_rows_in_between_grow_with_the_copies_of_one_text(spark, documents, monkeypatch):
+    # Made-up near copies of one text, spread over many blocks.
+    rng, counts, whole = random.Random(4), [], jaccard_join._apart
+
+    def apart(first, roots):
+        visits = whole(first, roots)
+        counts.append((jaccard_join._envoys(first).count(), visits.count()))
+        return visits
+
+    monkeypatch.setattr(jaccard_join, "_apart", apart)
+    base = [f"w{i}" for i in range(80)]
+    for copies in (60, 240):
+        texts = []
+        for _ in range(copies):
+            text = list(base)
+            text[rng.randrange(80)] = f"x{rng.random()}"
+            texts.append(" ".join(text))
+        found = near_duplicates(documents([*enumerate(texts)]), block_shingles=800)
+        assert {r.component_id for r in found.collect()} == {0}
+    for copies, (envoys, visits) in zip((60, 240), counts, strict=True):
+        assert envoys <= 2 * copies and visits <= copies
+
+
+def test_shared_columns_are_one_row_for_each_document(spark, documents):
+    docs = documents([(i, f"a b c d e f {i % 7} g h") for i in range(200)]).select(F.col("doc_id").alias("id"), "text").repartition(9)
+    assert jaccard_join.shared_columns(docs).count() == 200
