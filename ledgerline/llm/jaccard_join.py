@@ -321,17 +321,21 @@ def _envoys(first: DataFrame) -> DataFrame:
 
 
 def _apart(first: DataFrame, roots: DataFrame) -> DataFrame:
-    """``name, root, block, to``: rows with a common first shingle that do not hang together yet, and the blocks they have to visit.
+    """``name, block``: the blocks to visit for rows that have a first shingle in common with rows they do not hang together with.
 
-    Where two blocks share a shingle, the rows of the block with fewer of them go to the other.
+    The largest group of each shingle stays where it is, and the others come to it.
+    Of two blocks without rows of that group, the rows of one visit the other.
     """
-    rooted = first.join(roots.select(F.col("node").alias("name"), "root"), "name", "left").withColumn("root", F.coalesce("root", "name"))
-    several = rooted.groupBy("s").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high").select("s")
-    rooted = stored(rooted.join(several, "s"), "apart")
-    held = rooted.groupBy("s", "block").agg(F.count(F.lit(1)).alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
-    blocks = held.groupBy("s").agg(F.collect_list(F.struct("n", "block", "low", "high")).alias("blocks")).filter("size(blocks) > 1")
-    to = F.expr("filter(blocks, b -> b > filter(blocks, o -> o.block = block)[0] AND (b.low <> root OR b.high <> root)).block")
-    return rooted.join(blocks, "s").select("name", "root", "block", to.alias("to")).filter("size(to) > 0").select("name", "root", "block", F.explode("to").alias("to")).distinct()
+    rooted = stored(first.join(roots.select(F.col("node").alias("name"), "root"), "name", "left").withColumn("root", F.coalesce("root", "name")), "rooted")
+    groups = rooted.groupBy("s", "root").agg(F.count(F.lit(1)).alias("n"))
+    largest = groups.groupBy("s").agg(F.max(F.struct("n", "root"))["root"].alias("largest"), F.count(F.lit(1)).alias("groups")).filter("groups > 1").select("s", "largest")
+    apart = stored(rooted.join(largest, "s"), "apart")
+    held = apart.groupBy("s", "block").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.bool_or(F.col("root") == F.col("largest")).alias("stays"))
+    blocks = held.groupBy("s").agg(F.collect_list(F.struct("block", "low", "high", "stays")).alias("blocks")).filter("size(blocks) > 1")
+    others = F.expr("filter(blocks, b -> b.block <> block AND (b.stays OR b.block > block) AND (b.low <> root OR b.high <> root)).block")
+    to = apart.filter("root <> largest").join(blocks, "s").select("name", others.alias("to")).filter("size(to) > 0")
+    # One list for each row before it is spread out, since its shingles mostly lead to the same blocks.
+    return to.groupBy("name").agg(F.array_distinct(F.flatten(F.collect_set("to"))).alias("to")).select("name", F.explode("to").alias("block"))
 
 
 def _linked_rows(rows: DataFrame, n_blocks: int, percent: int) -> DataFrame:
@@ -341,7 +345,7 @@ def _linked_rows(rows: DataFrame, n_blocks: int, percent: int) -> DataFrame:
         both = residents.withColumn("visits", F.lit(False)).unionByName(visitors.withColumn("visits", F.lit(True)))
         return both.groupBy("block").applyInArrow(lambda t: _link_block(t, percent), "u long, v long")
 
-    if n_blocks == 1:
+    if n_blocks == 1 and rows.select("block").distinct().count() == 1:
         return connected_components(link(rows, rows.limit(0)))
     first = _first_shingles(rows, percent)
     roots = connected_components(link(rows, rows.drop("block").join(_envoys(first), "name")))
@@ -350,8 +354,8 @@ def _linked_rows(rows: DataFrame, n_blocks: int, percent: int) -> DataFrame:
         return roots
     # Only blocks that get visitors take part again.
     sets = rows.join(roots.withColumnRenamed("node", "name"), "name", "left").withColumn("root", F.coalesce("root", "name"))
-    residents = sets.join(visits.select(F.col("to").alias("block")).distinct(), "block", "left_semi")
-    visitors = sets.drop("block").join(visits.select("name", F.col("to").alias("block")).distinct(), "name")
+    residents = sets.join(visits.select("block").distinct(), "block", "left_semi")
+    visitors = sets.drop("block").join(visits, "name")
     more = link(residents, visitors)
     return connected_components(more.unionByName(roots.select(F.col("node").alias("u"), F.col("root").alias("v"))))
 
