@@ -1,18 +1,22 @@
 """Toxicity as a compression distance between two zstandard dictionaries.
 
-Both dictionaries hold the same text of ordinary documents. The toxic one begins
-with the words that set toxic documents apart, the ordinary one with as many
-zero bytes. A window of text without such words compresses to the same length
-with both; one with toxic language gets shorter with the toxic dictionary. A
-text's distance is what its two strongest windows save.
-
-Dictionaries are trained on one half of a sample of at most ``DOCS_PER_LABEL``
-texts for each label. The other half calibrates the score: the part of texts
-labelled toxic among those at such a distance, never falling as it grows.
+Both dictionaries hold the same text of ordinary documents. The toxic one also
+holds the pieces of toxic documents that ordinary ones lack: words, and
+beginnings that many words share. Where it has those, the ordinary one has zero
+bytes. Whole toxic passages would bring their ordinary prose along, whose chance
+matches outweigh the insults. A window without such pieces compresses to the
+same length with both; one with toxic language gets shorter with the toxic
+dictionary. A text's distance is what its strongest windows save.
+
+The model is fitted on at most ``DOCS_PER_LABEL`` texts for each label. Each half
+of them is scored with dictionaries from the other half, which calibrates the
+score: the part of texts labelled toxic among those at such a distance. It never
+falls as the distance grows.
 
 Defined cases: null and empty texts have distance 0. Without labelled texts of
-both kinds every score is 0. Repeated rows give repeated results. The input's
-columns pass through; ``distance`` and ``score`` replace columns of those names.
+both kinds every score is 0. Repeated rows give repeated results and an empty
+table an empty one. The input's columns pass through; ``distance`` and ``score``
+replace columns of those names.
 """
 
 from __future__ import annotations
@@ -22,6 +26,8 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
+from math import log
 
 import pyarrow as pa
 import zstandard
@@ -35,7 +41,13 @@ WINDOW_BYTES = 200
 OVERLAP_BYTES = 20
 ORDINARY_BYTES = 32_768
 TOXIC_BYTES = 8_192
-DEVIATION = 6
+# How much less likely than one in all pieces a piece's spread over the classes has to be (natural logarithm).
+DOUBT = 3
+# The least part of a piece's passages that has to be toxic, and the part of a beginning's passages that a longer piece has to keep.
+PURE = 0.8
+WHOLE = 0.8
+PAD = 16
+BEGINNINGS = (4, 5, 6, 7)
 MATCH = 5
 STRONGEST = 2
 WORD = re.compile(r"[^\W\d_]{3,}")
@@ -71,24 +83,55 @@ def distance(text: str | None, ordinary: zstandard.ZstdCompressor, toxic: zstand
     return max(0, sum(heapq.nlargest(STRONGEST, (len(ordinary.compress(w)) - len(toxic.compress(w)) for w in windows(text)))))
 
 
-def _dictionary_texts(toxic: list[str], ordinary: list[str]) -> tuple[bytes, bytes]:
-    """The ordinary text, and the words that only the toxic dictionary has."""
-    texts = [[t.lower() for t in group] for group in (toxic, ordinary)]
-    seen = [Counter(w for t in group for w in set(WORD.findall(t))) for group in texts]
-    sizes = len(toxic), len(ordinary)
-
-    def deviation(word: str) -> float:
-        """By how many standard errors the word is more frequent among toxic texts."""
-        a, b = seen[0][word], seen[1][word]
-        rate = (a + b) / sum(sizes)
-        return (a / sizes[0] - b / sizes[1]) / max(1e-9, rate * (1 - rate) * (1 / sizes[0] + 1 / sizes[1])) ** 0.5
-
-    telling = {w: n for w, n in seen[0].items() if n >= 3 and deviation(w) >= DEVIATION}
+def _pieces(texts: list[str]) -> tuple[Counter, int]:
+    """In how many distinct passages of five words each piece occurs, as the middle word's beginning or all of it, and the passages' number.
+
+    Copies of a text have the same passages, so they count once.
+    """
+    passages = set()
+    for text in texts:
+        words = ["", "", *WORD.findall(text.lower()), "", ""]
+        passages.update(zip(*[words[i:] for i in range(5)], strict=False))
+    found = Counter()
+    for _, _, word, _, _ in passages:
+        found.update({f" {word[:n]}" for n in BEGINNINGS if n < len(word)})
+        found[f" {word} "] += 1
+    return found, len(passages)
+
+
+def telling_pieces(toxic: list[str], ordinary: list[str]) -> list[str]:
+    """Pieces of toxic texts that the ordinary ones lack or hardly have, the most telling first.
+
+    A piece counts if chance would hardly deal its passages to the two classes like
+    this, given how many pieces were looked at.
+    """
+    (seen, n_toxic), (usual, n_ordinary) = _pieces(toxic), _pieces(ordinary)
+    if not n_toxic or not n_ordinary:
+        return []
+    chance, doubt = n_toxic / (n_toxic + n_ordinary), log(len(seen)) + DOUBT
+    found: dict[str, float] = {}
+    for piece in sorted(seen, key=len):
+        a, b = seen[piece], usual[piece]
+        part = a / (a + b)
+        if part > max(chance, PURE):
+            surprise = a * log(part / chance) + (b * log((1 - part) / (1 - chance)) if b else 0)
+            shorter = next((piece[:n] for n in range(len(piece) - 1, BEGINNINGS[0], -1) if piece[:n] in found), None)
+            if surprise > doubt and (shorter is None or a >= WHOLE * seen[shorter]):
+                found.pop(shorter, None)
+                found[piece] = surprise
+    return sorted(found, key=found.get, reverse=True)
+
+
+def _train(toxic: list[str], ordinary: list[str]) -> tuple[bytes, bytes]:
+    """The ordinary and the toxic dictionary."""
+    # The compressor remembers every third position of a dictionary, so each piece stands at three of them, one after another.
+    pieces = [piece.encode() for piece in telling_pieces(toxic, ordinary)]
+    chosen = b"".join(reversed([(p + b" " * ((1 - len(p)) % 3)) * 3 for p in pieces]))[-TOXIC_BYTES:]
     # Equal shares of the texts, so that one long text does not fill the dictionary.
     share = max(64, ORDINARY_BYTES // max(1, len(ordinary)))
-    base = b" ".join(t.encode()[len(t) // 2 :][:share] for t in texts[1])[-ORDINARY_BYTES:]
-    extra = b" ".join(w.encode() for w, _ in sorted(telling.items(), key=lambda x: (x[1], x[0])))
-    return base, b" " + extra[-TOXIC_BYTES:] + b" " if extra else b""
+    usual = b" ".join(t.lower().encode()[len(t) // 2 :][:share] for t in ordinary)[-ORDINARY_BYTES:]
+    # The compressor does not look up the last bytes of a dictionary.
+    return usual + bytes(len(chosen) + PAD), usual + chosen + bytes(PAD)
 
 
 def rising_share(toxic: list[int], ordinary: list[int]) -> list[float]:
@@ -99,24 +142,27 @@ def rising_share(toxic: list[int], ordinary: list[int]) -> list[float]:
         while len(pools) > 1 and pools[-2][0] * max(1, pools[-1][1]) >= pools[-1][0] * max(1, pools[-2][1]):
             last = pools.pop()
             pools[-1] = [x + y for x, y in zip(pools[-1], last, strict=True)]
-    # One text of doubt keeps small pools from certainty.
-    return [a / (n + 1) for a, n, width in pools for _ in range(width)]
+    # One text of doubt keeps small pools from certainty; it must not make the score fall.
+    return list(accumulate((a / (n + 1) for a, n, width in pools for _ in range(width)), max))
 
 
 def fit(sample: list[tuple[str, int]]) -> ToxicityModel:
-    """A model from (text, 1 if toxic else 0) pairs."""
-    groups = [[t for t, label in sample if (label == 1) == toxic] for toxic in (True, False)]
+    """A model from (text, 1 if toxic else 0) pairs.
+
+    Each half of the sample is scored with dictionaries from the other half, which
+    calibrates the score; the dictionaries in use are trained on both.
+    """
+    groups = [sorted({t for t, label in sample if (label == 1) == toxic}) for toxic in (True, False)]
     halves = [(g[::2], g[1::2]) for g in groups]
     if any(not half for pair in halves for half in pair):
         return ToxicityModel(b"", b"", [0.0])
-    base, extra = _dictionary_texts(halves[0][0], halves[1][0])
-    if len(base) < 8:
-        return ToxicityModel(b"", b"", [0.0])
-    model = ToxicityModel(bytes(len(extra)) + base, extra + base, [0.0])
-    pair = model.compressors()
-    found = [Counter(distance(t, *pair) for t in half[1]) for half in halves]
-    model.scores = rising_share(*([f[d] for d in range(max(max(f) for f in found) + 1)] for f in found))
-    return model
+    found = [Counter(), Counter()]
+    for known, scored in ((0, 1), (1, 0)):
+        pair = ToxicityModel(*_train(halves[0][known], halves[1][known]), [0.0]).compressors()
+        for counts, half in zip(found, halves, strict=True):
+            counts.update(distance(t, *pair) for t in half[scored])
+    scores = rising_share(*([f[d] for d in range(max(max(f) for f in found) + 1)] for f in found))
+    return ToxicityModel(*_train(*groups), scores)
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:

@@ -70,6 +70,33 @@ def test_one_short_insult_before_punctuation():
     assert sum(longer) > len(longer) / 2
 
 
+def test_pieces_are_beginnings_that_toxic_words_share():
+    # Made-up documents; toxic words begin alike, and one toxic text has many copies.
+    rng = random.Random(8)
+    prose = lambda n: ["".join(rng.choices("eeeetttaaaooiinnsshrrdlu", k=rng.randrange(3, 9))) for _ in range(n)]
+    ordinary = [" ".join(prose(60)) for _ in range(150)]
+    toxic = [" ".join([*prose(30), "zwub" + rng.choice(prose(9)), *prose(30)]) for _ in range(80)] + [" ".join(["copied", *prose(40)])] * 50
+    assert toxicity.telling_pieces(toxic, ordinary) == [" zwub"]
+    assert toxicity.telling_pieces([], ordinary) == toxicity.telling_pieces(toxic, []) == []
+
+
+def test_score_never_falls_with_distance():
+    rng = random.Random(9)
+    for _ in range(300):
+        found = toxicity.rising_share(*[[rng.choice([0, 0, 1, 2, 9]) for _ in range(12)] for _ in range(2)])
+        assert found == sorted(found) and 0 <= found[0] and found[-1] < 1
+
+
+def test_long_and_empty_texts(spark, documents):
+    # Made-up documents, one of them with a single insult at the end of a long text.
+    rng = random.Random(5)
+    prose = lambda n: " ".join("".join(rng.choices("eeettaaooiinnsshr", k=rng.randrange(3, 9))) for _ in range(n))
+    model = toxicity.fit([(prose(40), 0) for _ in range(99)] + [(f"{prose(20)} idiot {prose(20)} moron {prose(5)}", 1) for _ in range(99)])
+    rows = {r.doc_id: r.distance for r in toxicity.score_documents(documents([(1, f"{prose(200_000)} you moron, really an idiot."), (2, None), (3, "")]), model).collect()}
+    assert rows[1] > 0 and rows[2] == rows[3] == 0
+    assert toxicity.score_documents(documents([]), model).count() == 0
+
+
 def test_every_label_is_learned(spark, documents, monkeypatch):
     # Made-up languages of 20 words each, the last ones with fewer documents.
     monkeypatch.setattr(language_id, "WORDS_PER_LANGUAGE", 600)
