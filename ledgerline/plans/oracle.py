@@ -546,7 +546,38 @@ SELECT r.run AS orchestrator_run_id, r.ds AS control_table_id, s AS source_rows,
 FROM runs r JOIN latest x ON x.run = r.run AND x.ds = r.ds AND x.layer = ['landing', 'bronze', 'silver', 'gold'][r.reached]
 """
 
+GOLD_TOTALS_SQL = """
+WITH decided AS (
+  SELECT *, row_number() OVER (PARTITION BY doc_num, item_num, fiscal_yr_period ORDER BY _commit_version DESC,
+    CASE _change_type WHEN 'delete' THEN 2 WHEN 'update_postimage' THEN 1 ELSE 0 END DESC) AS place
+  FROM fact_changes WHERE _change_type <> 'update_preimage')
+SELECT fiscal_yr_period, profit_center, count(*) AS line_count,
+  sum(net_sales)::DECIMAL(28,2) AS net_sales, sum(gross_profit)::DECIMAL(28,2) AS gross_profit
+FROM decided WHERE place = 1 AND _change_type <> 'delete' GROUP BY 1, 2
+"""
+
+MEMBERS_WITH_FACTS_SQL = """
+WITH facts AS (SELECT coalesce(customer_id, '#') AS cust_id, count(*) AS n FROM copa_landing GROUP BY 1),
+members AS (SELECT DISTINCT cust_id FROM customer_versions)
+SELECT coalesce(m.cust_id, f.cust_id) AS cust_id, m.cust_id IS NULL AS placeholder, coalesce(f.n, 0) AS fact_rows
+FROM members m FULL JOIN facts f ON m.cust_id = f.cust_id
+"""
+
+_TIDIED_COLUMNS = LINE_COLUMNS.replace("currency", "upper(trim(currency)) AS currency")
+RELEASED_LINES_SQL = f"""
+WITH flagged AS ({_FLAGGED_LINES}),
+tidied AS (SELECT {_TIDIED_COLUMNS} FROM flagged
+  WHERE {_ANY_FLAG} AND NOT (f11 OR f12 OR f13 OR f14 OR f15 OR f17) AND coalesce(upper(trim(currency)) IN ('USD', 'CAD'), true)),
+silver AS (SELECT {LINE_COLUMNS} FROM flagged WHERE NOT {_ANY_FLAG})
+SELECT {LINE_COLUMNS}, sum(n)::BIGINT AS released_rows
+FROM (SELECT *, 1 AS n, 0 AS held FROM tidied UNION ALL SELECT *, 0, 1 FROM silver)
+GROUP BY {LINE_COLUMNS} HAVING sum(held) = 0
+"""
+
 ORACLE_SQL: dict[str, str] = {
+    "maintain_gold_totals": GOLD_TOTALS_SQL,
+    "load_facts_with_new_members": MEMBERS_WITH_FACTS_SQL,
+    "release_quarantine": RELEASED_LINES_SQL,
     "restated_periods": RESTATED_PERIODS_SQL,
     "trace_load_runs": LOAD_RUNS_SQL,
     "dq_select_rules": RULE_SET_CHECKS_SQL,

@@ -129,11 +129,20 @@ class BatchTable:
         return f"PARTITION (`{BATCH_COLUMN}` = {int(batch_id)})"
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        view = f"_batch_rows_{abs(hash(self.table))}_{batch_id}"
+        view = f"_batch_rows_{abs(hash((self.table, batch_id)))}"
         df.select(*[f"`{c}`" for c in self.columns]).createOrReplaceTempView(view)
         df.sparkSession.sql(f"INSERT OVERWRITE TABLE {self.table} {self._partition(batch_id)} SELECT * FROM {view}")
         df.sparkSession.catalog.dropTempView(view)
 
+    def write_derived(self, df: DataFrame, batch_id: int) -> None:
+        """Like ``write``, for rows computed from other batches of this table, which Spark does not let overwrite it."""
+        session = df.sparkSession
+        name = self.open_batch(session, batch_id)
+        try:
+            df.select(*[f"`{c}`" for c in self.columns]).write.insertInto(name)
+        finally:
+            self.close_batch(session, batch_id)
+
     def _batch_table(self, batch_id: int) -> str:
         base = self.table[:-1] if self.table.endswith("`") else self.table
         return f"{base}__batch_{int(batch_id)}`" if self.table.endswith("`") else f"{base}__batch_{int(batch_id)}"
@@ -174,25 +183,32 @@ def run_template_on_batch(
     target: BatchTable,
     view_key: str,
     target_key: str = "target_table_name",
+    more: Mapping[str, BatchTable] | None = None,
 ) -> None:
     """Expose the batch as a view in the batch's own session and run the SQL
-    script's statements with the target bound to the batch's own partition.
+    script's statements with each target bound to the batch's own partition.
 
-    ``$$existing_table_name`` names the target's rows without this batch's, so a
-    script can look up what is already there and a replay finds the same.
+    ``more`` names further tables that the script writes. ``$$existing_table_name``
+    (for these ``$$existing_`` and their name) holds a target's rows without this
+    batch's, so a script can look up what is already there and a replay, which
+    overwrites all of the batch's partitions, finds the same.
     """
     session = batch.sparkSession
     view = f"{view_key}_{int(batch_id)}"
     batch.createOrReplaceTempView(view)
-    existing = f"existing_{view}"
-    name = target.open_batch(session, batch_id)
-    target.rows_of_others(session, batch_id).createOrReplaceTempView(existing)
+    targets = {target_key: (target, "existing_table_name")} | {key: (table, f"existing_{key}") for key, table in (more or {}).items()}
+    names, views = {view_key: view}, [view]
+    for key, (table, existing_key) in targets.items():
+        names |= {key: table.open_batch(session, batch_id), existing_key: f"{existing_key}_{view}"}
+        views.append(names[existing_key])
+        table.rows_of_others(session, batch_id).createOrReplaceTempView(names[existing_key])
     try:
-        run_sql_template(session, template, {**options, view_key: view, target_key: name, "existing_table_name": existing})
+        run_sql_template(session, template, {**options, **names})
     finally:
-        target.close_batch(session, batch_id)
-        session.catalog.dropTempView(view)
-        session.catalog.dropTempView(existing)
+        for table, _ in targets.values():
+            table.close_batch(session, batch_id)
+        for name in views:
+            session.catalog.dropTempView(name)
 
 
 def microbatch_sql(
