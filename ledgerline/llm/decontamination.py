@@ -36,7 +36,8 @@ from ledgerline.llm.tables import column
 from ledgerline.llm.words import NOT_ALPHANUMERIC, flat_words, small_batches
 
 WINDOW = 10
-BLOCK_BYTES = 16 << 20
+# The driver needs about 150 times a block's text for its phrases.
+BLOCK_BYTES = 4 << 20
 AT_ONCE = 2_000_000
 FOUND = "n_words long, items array<string>, near_items array<string>, hits array<struct<start: int, end: int>>"
 

@@ -54,13 +54,14 @@ def repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     )
     place = F.struct("_id", "_text_hash", "a")
     later = with_group_first(windows, ["h"], place, "_first").filter(F.col("_first") < place)
-    covered = later.groupBy("_id", "_text_hash").agg(F.array_sort(F.collect_set(F.struct("a", (F.col("b") + 1).alias("b")))).alias("_spans"))
+    covered = later.groupBy("_id", "_text_hash").agg(F.collect_set(F.struct("a", "b")).alias("_windows"))
+    numbers = covered.select("_id", "_text_hash", F.array_sort(F.array_distinct(F.flatten(F.transform("_windows", lambda w: F.sequence(w["a"], w["b"]))))).alias("_lines"))
+    # Runs of consecutive numbers, found by looking at each one's neighbours only.
     merged = F.expr("""
-        aggregate(_spans, cast(array() AS array<struct<a: int, b: int>>), (m, s) ->
-          CASE WHEN size(m) > 0 AND element_at(m, -1).b >= s.a
-               THEN concat(slice(m, 1, size(m) - 1), array(named_struct('a', element_at(m, -1).a, 'b', greatest(element_at(m, -1).b, s.b))))
-               ELSE concat(m, array(s)) END)""")
-    return covered.select("_id", "_text_hash", merged.alias("removed"))
+        zip_with(filter(_lines, (x, k) -> k = 0 OR get(_lines, k - 1) < x - 1),
+                 filter(_lines, (x, k) -> k = size(_lines) - 1 OR get(_lines, k + 1) > x + 1),
+                 (a, b) -> named_struct('a', a, 'b', b + 1))""")
+    return numbers.select("_id", "_text_hash", merged.alias("removed"))
 
 
 def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -69,6 +70,9 @@ def remove_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     spans = repeated_spans(docs, doc_id, text)
     same = keyed["_id"].eqNullSafe(spans["_id"]) & (keyed["_text_hash"] == spans["_text_hash"])
     joined = keyed.join(spans, same, "left").drop("_id", "_text_hash")
-    kept = F.filter(F.split(column(text), "\n"), lambda _, i: ~F.exists("removed", lambda s: (i >= s["a"]) & (i < s["b"])))
+    joined = joined.withColumn("_all", F.split(column(text), "\n"))
+    # What lies between the removed spans, cut out piece by piece.
+    kept = F.expr("""
+        flatten(zip_with(concat(array(0), removed.b), concat(removed.a, array(size(_all))), (a, b) -> slice(_all, a + 1, b - a)))""")
     cleaned = F.when(F.col("removed").isNotNull(), F.array_join(kept, "\n")).otherwise(column(text))
-    return joined.withColumns({"n_lines": F.size(F.split(column(text), "\n")), text: cleaned, "removed": F.coalesce("removed", F.expr("cast(array() AS array<struct<a: int, b: int>>)"))})
+    return joined.withColumns({"n_lines": F.size("_all"), text: cleaned, "removed": F.coalesce("removed", F.expr("cast(array() AS array<struct<a: int, b: int>>)"))}).drop("_all")

@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from ledgerline.llm.tables import WHITE_SPACE, column
 
 WINDOW = 8
+# Distinct words are counted in parts of so many words and added up, since their share falls with a text's length.
+PART = 1000
 
 
 @dataclass(frozen=True)
@@ -43,7 +45,7 @@ RULES = (
     Rule("shouting", "10 * n_upper > 3 * word_chars"),
     Rule("word_length", "word_chars < 2 * n_words OR word_chars > 15 * n_words"),
     Rule("exclamations", "10 * n_exclamations > 2 * n_words"),
-    Rule("few_distinct_words", "n_words < 1000 AND 4 * n_distinct_words < n_words"),
+    Rule("few_distinct_words", "4 * n_distinct_words < n_words"),
 )
 
 # Each policy names the rules that reject a text.
@@ -65,6 +67,11 @@ def _pair_up(step: int) -> Column:
     return F.expr(f"zip_with(_runs, slice(_runs, {step + 1}, size(_runs)), (a, b) -> xxhash64(a, b))")
 
 
+def _distinct_words() -> Column:
+    return F.expr(f"""
+        aggregate(sequence(0, (size(_runs) - 1) div {PART}), 0L, (n, i) -> n + size(array_distinct(slice(_runs, CAST(i * {PART} + 1 AS INT), {PART}))))""")
+
+
 def _repeated_words() -> Column:
     """Words covered by windows of ``WINDOW`` words found twice or more.
 
@@ -104,7 +111,7 @@ def measure(docs: DataFrame, text: str = "text", keep: Iterable[str] = ("doc_id"
         "n_upper",
         "n_exclamations",
         F.transform("_words", lambda w: F.xxhash64(w)).alias("_runs"),
-    ).withColumn("n_distinct_words", F.size(F.array_distinct("_runs")).cast("long"))
+    ).withColumn("n_distinct_words", _distinct_words())
     runs, step = hashed, 1
     while step < WINDOW:
         runs, step = runs.withColumn("_runs", _pair_up(step)), 2 * step

@@ -1,6 +1,7 @@
 """Line removal against a plain pass over all windows in document order."""
 
 import random
+import time
 
 from ledgerline.llm.line_dedup import remove_repeated_lines
 
@@ -45,3 +46,14 @@ def test_repeated_rows_extra_columns_and_empty_table(spark, documents):
     got = sorted((r.doc_id, r.text, r.lang) for r in remove_repeated_lines(docs).collect())
     assert got == [(1, text, "en"), (1, text, "en"), (2, "", "en")]
     assert remove_repeated_lines(documents([])).count() == 0
+
+
+def test_long_text_with_many_repeated_passages(spark, documents):
+    # Made-up lines; every second passage of the long text stands in the first one too.
+    passages = [f"passage {i} first line here\nits second line {i}\nand the third of {i}" for i in range(12_000)]
+    long = "\n".join(f"{p}\nsomething new {i} between" for i, p in enumerate(passages))
+    start = time.monotonic()
+    found = {r.doc_id: r for r in remove_repeated_lines(documents([(1, "\n".join(passages)), (2, long)])).collect()}
+    assert time.monotonic() - start < 60
+    assert found[1].text == "\n".join(passages) and len(found[2].removed) == 12_000
+    assert found[2].text == "\n".join(f"something new {i} between" for i in range(12_000))
