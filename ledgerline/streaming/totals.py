@@ -1,62 +1,51 @@
 """Totals that follow a change feed: an aggregate that can take back what it added.
 
-The stream's state keeps, for every line, the change that decides it and what it
-adds to the totals. A newer change gives back the old amounts and adds the new
-ones, so a batch costs as much as its changes, however large the table is.
+A table beside the totals keeps the deciding change of every line in each batch.
+A newer change gives back the amounts of the one before and adds its own. A batch
+reads the stored lines once and goes on with those that it changes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ledgerline.streaming.runner import BATCH_COLUMN, BatchTable, RunStats, drain
+from ledgerline.streaming.runner import BATCH_COLUMN, BatchTable, RunStats, drain, table_beside
 
 RANK = {"insert": 0, "update_postimage": 1, "delete": 2}
 SUM = T.DecimalType(28, 2)
 
 
-def _order(change: tuple) -> tuple:
-    """Later versions first, then the stronger kind of change; the values decide between copies that differ."""
-    return change[:2], tuple((v is not None, str(v)) for v in change[2:])
+def _change(values: Sequence[str]) -> Column:
+    """Later versions are greater, then the stronger kind of change; the values decide between copies that differ."""
+    return F.struct("_version", "_rank", *[f"_new_{v}" for v in values])
 
 
-def amounts_moved(changes: DataFrame, keys: Sequence[str], groups: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """For a stream of changes, what each batch adds to and takes from the totals of ``groups``.
+def deciding_changes(changes: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """For every line, the change that decides it: ``keys``, ``_version``, ``_rank`` and the new values."""
+    kind = F.col("_change_type")
+    rank = F.when(kind == "delete", RANK["delete"]).when(kind == "update_postimage", RANK["update_postimage"]).otherwise(RANK["insert"])
+    rows = changes.filter(kind.isin(*RANK)).select(*keys, F.col("_commit_version").alias("_version"), rank.alias("_rank"), *[F.col(v).alias(f"_new_{v}") for v in values])
+    return rows.groupBy(*keys).agg(F.max(_change(values)).alias("_last")).select(*keys, "_last.*")
 
-    Columns: ``groups``, ``line_count``, and for each measure its sum and the number of values in it.
+
+def amounts_moved(arrived: DataFrame, known: DataFrame, keys: Sequence[str], groups: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """What the lines that ``arrived`` add to and take from the totals of ``groups``, given the lines ``known`` before.
+
+    Columns: ``groups``, ``line_count``, and for each measure its amount and the number of values in it.
     """
-    values = [*groups, *measures]
-    rank = F.when(F.col("_change_type") == "delete", RANK["delete"]).when(F.col("_change_type") == "update_postimage", RANK["update_postimage"]).otherwise(RANK["insert"])
-    rows = changes.filter(F.col("_change_type").isin(*RANK)).select(*keys, F.col("_commit_version").alias("_version"), rank.alias("_rank"), *[F.col(v).alias(f"_new_{v}") for v in values])
-    state = T.StructType([T.StructField("_version", T.LongType()), T.StructField("_rank", T.IntegerType()), *[T.StructField(f"_new_{v}", changes.schema[v].dataType) for v in values]])
-    moved = T.StructType([*[changes.schema[g] for g in groups], T.StructField("line_count", T.LongType())])
-    for m in measures:
-        moved.add(m, SUM).add(f"{m}_values", "long")
-
-    def follow(key: tuple, parts: Iterator[pd.DataFrame], known: GroupState) -> Iterator[pd.DataFrame]:
-        old = tuple(known.get) if known.exists else None
-        last = old
-        for part in parts:
-            for row in part[[*state.fieldNames()]].astype(object).itertuples(index=False, name=None):
-                change = (int(row[0]), int(row[1]), *row[2:])
-                if last is None or _order(change) > _order(last):
-                    last = change
-        if last != old:
-            known.update(last)
-            out = []
-            for change, sign in ((old, -1), (last, 1)):
-                if change is not None and change[1] != RANK["delete"]:
-                    amounts = change[2 + len(groups) :]
-                    out.append([*change[2 : 2 + len(groups)], sign, *[x for a in amounts for x in ((None, 0) if a is None else (sign * a, sign))]])
-            yield pd.DataFrame(out, columns=moved.fieldNames())
-
-    return rows.groupBy(*keys).applyInPandasWithState(follow, moved, state, "update", GroupStateTimeout.NoTimeout)
+    change = _change([*groups, *measures])
+    touched = arrived.select(*[F.col(k).alias(f"_key_{i}") for i, k in enumerate(keys)])
+    same_line = [F.col(k).eqNullSafe(F.col(f"_key_{i}")) for i, k in enumerate(keys)]
+    both = arrived.withColumn("_known", F.lit(False)).unionByName(known.join(touched, same_line, "left_semi").withColumn("_known", F.lit(True)))
+    lines = both.groupBy(*keys).agg(F.max(change).alias("_last"), F.max(F.when(F.col("_known"), change)).alias("_old")).filter(~F.col("_last").eqNullSafe(F.col("_old")))
+    steps = lines.select(F.explode(F.array(F.struct(F.lit(-1).alias("sign"), F.col("_old").alias("change")), F.struct(F.lit(1).alias("sign"), F.col("_last").alias("change")))).alias("step"))
+    sign = F.col("sign").cast("long")
+    sums = [c for m in measures for c in ((F.col(f"_new_{m}") * F.col("sign")).cast(SUM).alias(m), F.when(F.col(f"_new_{m}").isNull(), 0).otherwise(sign).alias(f"{m}_values"))]
+    return steps.select("step.sign", "step.change.*").filter(F.col("_rank") != RANK["delete"]).select(*[F.col(f"_new_{g}").alias(g) for g in groups], sign.alias("line_count"), *sums)
 
 
 class TotalsTable:
@@ -92,7 +81,12 @@ class TotalsTable:
 
 def maintain_totals(changes: DataFrame, table: str, checkpoint: str, keys: Sequence[str], groups: Sequence[str], measures: Sequence[str]) -> tuple[TotalsTable, RunStats]:
     """Bring the totals of ``groups`` up to date with the changes that the stream has not delivered yet."""
-    spark = changes.sparkSession
-    moved = amounts_moved(changes, keys, groups, measures)
-    totals = TotalsTable(spark, table, groups, spark.createDataFrame([], moved.schema))
-    return totals, drain(moved.writeStream.outputMode("update").foreachBatch(totals.add), checkpoint, spark)
+    spark, values = changes.sparkSession, [*groups, *measures]
+    lines = BatchTable(spark, table_beside(table, "lines"), deciding_changes(changes, keys, values))
+    totals = TotalsTable(spark, table, groups, amounts_moved(lines.read(), lines.read(), keys, groups, measures))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        lines.write(deciding_changes(batch, keys, values), batch_id)
+        totals.add(amounts_moved(lines.rows_of_batches([batch_id]), lines.rows_of_others(spark, batch_id), keys, groups, measures), batch_id)
+
+    return totals, drain(changes.writeStream.foreachBatch(handle), checkpoint, spark)

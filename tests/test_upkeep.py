@@ -11,7 +11,7 @@ from ledgerline.operators.release import Quarantine
 from ledgerline.plans import upkeep
 from ledgerline.sources.workspace import Workspace
 from ledgerline.streaming.runner import BatchTable, run_template_on_batch
-from ledgerline.streaming.totals import maintain_totals
+from ledgerline.streaming.totals import amounts_moved, deciding_changes, maintain_totals
 
 CHANGE = "line int, grp string, amount decimal(18,2), _change_type string, _commit_version long"
 # Made-up commits: a line moves to another group, one is deleted, one has no amount, one group has no name.
@@ -42,6 +42,16 @@ def test_totals_for_any_batches_and_a_replay(spark, parts):
     assert read() == TOTALS | {("z", 1, "4.00")}
 
 
+def test_lines_are_followed_in_joins_without_python_for_each(spark):
+    read = lambda rows: deciding_changes(spark.createDataFrame([(line, grp, Decimal(amount), kind, version) for line, grp, amount, kind, version in rows], CHANGE), ["line"], ["grp", "amount"])
+    known = read([(1, "a", 5, "insert", 1), (2, "a", 7, "insert", 3), (None, "a", 1, "insert", 1), (4, "a", 2, "insert", 1)])
+    arrived = read([(1, "b", 6, "update_postimage", 2), (2, "b", 8, "update_postimage", 2), (None, "a", 1, "delete", 2), (5, "c", 3, "insert", 2)])
+    moved = amounts_moved(arrived, known, ["line"], ["grp"], ["amount"])
+    assert sorted((r.grp, r.line_count, int(r.amount), r.amount_values) for r in moved.collect()) == [("a", -1, -5, -1), ("a", -1, -1, -1), ("b", 1, 6, 1), ("c", 1, 3, 1)]
+    plan = moved._jdf.queryExecution().executedPlan().toString()
+    assert "Join" in plan and "Python" not in plan and "Pandas" not in plan
+
+
 def test_stop_between_the_dimension_and_the_facts(spark):
     ws = Workspace(spark)
     members = spark.createDataFrame([("1", False)], "cust_id string, placeholder boolean")
